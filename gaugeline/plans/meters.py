@@ -364,15 +364,28 @@ def flow_counter_resets(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("fall", F.col("previous_value") - F.col("value")))
 
 
-_SPAN_SQL = _DIM_SQL + """,
-a AS (SELECT max(end_date) + INTERVAL 15 MINUTE AS s FROM load_audit),
-grid AS (SELECT unnest(generate_series(a.s, a.s + INTERVAL 30 DAY - INTERVAL 15 MINUTE,
-                                       INTERVAL 15 MINUTE)) AS ts FROM a),
+def series_sql(start: str, read_from: str, read_to: str, grid_first: str, grid_last: str,
+               seeded: bool = False) -> str:
+    """DuckDB statement prefix computing one span's dense, filled series (CTE ``c3``).
+
+    Arguments are SQL expressions over CTE ``a`` (which holds ``s``, the
+    checkpoint-derived start); ``read_from``/``read_to`` are full predicates
+    on ``capture_date``.  With ``seeded``, stored rows before the span take
+    part in every window and are dropped afterwards.
+    """
+    seeds = """,
+seed AS (SELECT container_id, "timestamp" AS ts, differential_pressure, static_pressure, flow_rate,
+                flow_today, flow_yesterday, casing_pressure, tubing_pressure, TRUE AS is_seed
+         FROM series_target, a WHERE "timestamp" < (""" + grid_first + """)),
+rows_all AS (SELECT *, FALSE AS is_seed FROM dense UNION ALL SELECT * FROM seed)""" if seeded else """,
+rows_all AS (SELECT *, FALSE AS is_seed FROM dense)"""
+    return _DIM_SQL + f""",
+a AS (SELECT {start} AS s FROM load_audit),
+grid AS (SELECT unnest(generate_series({grid_first}, {grid_last}, INTERVAL 15 MINUTE)) AS ts FROM a),
 sl AS (SELECT point_id, time_bucket(INTERVAL 15 MINUTE, capture_date, TIMESTAMP '1970-01-01') AS ts,
               avg(value) AS v
        FROM usable, a
-       WHERE capture_date >= a.s AND capture_date < a.s + INTERVAL 30 DAY
-         AND point_id IN (SELECT point_id FROM pmap)
+       WHERE {read_from} AND {read_to} AND point_id IN (SELECT point_id FROM pmap)
        GROUP BY ALL HAVING avg(value) < 10000),
 wv AS (SELECT container_id, ts,
   max(v) FILTER (WHERE operation = 'differential_pressure') AS differential_pressure,
@@ -385,8 +398,9 @@ wv AS (SELECT container_id, ts,
   FROM sl JOIN pmap USING (point_id) GROUP BY ALL),
 dense AS (SELECT d.container_id, g.ts, wv.differential_pressure, wv.static_pressure, wv.flow_rate,
                  wv.flow_today, wv.flow_yesterday, wv.casing_pressure, wv.tubing_pressure
-          FROM dim d CROSS JOIN grid g LEFT JOIN wv ON wv.container_id = d.container_id AND wv.ts = g.ts),
-filled AS (SELECT container_id, ts,
+          FROM dim d CROSS JOIN grid g LEFT JOIN wv ON wv.container_id = d.container_id AND wv.ts = g.ts)
+{seeds},
+filled AS (SELECT container_id, ts, is_seed,
   last_value(differential_pressure IGNORE NULLS) OVER w AS differential_pressure,
   last_value(static_pressure IGNORE NULLS) OVER w AS static_pressure,
   last_value(flow_rate IGNORE NULLS) OVER w AS flow_rate,
@@ -394,21 +408,28 @@ filled AS (SELECT container_id, ts,
   last_value(flow_yesterday IGNORE NULLS) OVER w AS flow_yesterday,
   last_value(casing_pressure IGNORE NULLS) OVER w AS casing_pressure,
   last_value(tubing_pressure IGNORE NULLS) OVER w AS tubing_pressure
-  FROM dense WINDOW w AS (PARTITION BY container_id ORDER BY ts ROWS UNBOUNDED PRECEDING)),
+  FROM rows_all WINDOW w AS (PARTITION BY container_id ORDER BY ts ROWS UNBOUNDED PRECEDING)),
 c1 AS (SELECT *,
   (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY container_id ORDER BY ts))) / 60e6 AS time_diff_minutes,
   flow_today - last_value(flow_today IGNORE NULLS) OVER (PARTITION BY container_id ORDER BY ts
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS d
   FROM filled),
 c2 AS (SELECT * EXCLUDE (d), CASE WHEN d < 0 THEN d / time_diff_minutes ELSE d END AS prod_rate FROM c1),
-c3 AS (SELECT *,
+c3_all AS (SELECT *,
   avg(differential_pressure) OVER (PARTITION BY container_id ORDER BY ts ROWS 1 PRECEDING) AS diff_pres_30mean,
   stddev_samp(differential_pressure) OVER (PARTITION BY container_id ORDER BY ts ROWS 1 PRECEDING) AS diff_pres_30std,
   avg(prod_rate) OVER (PARTITION BY container_id ORDER BY ts ROWS 15 PRECEDING) AS prod_rate_4h_mean,
   avg(prod_rate) OVER (PARTITION BY container_id ORDER BY ts ROWS 47 PRECEDING) AS prod_rate_12h_mean
-  FROM c2)
+  FROM c2),
+c3 AS (SELECT * FROM c3_all WHERE NOT is_seed)
 """
 
+
+_CHECKPOINT_START = "max(end_date) + INTERVAL 15 MINUTE"
+_SPAN_SQL = series_sql(_CHECKPOINT_START, "capture_date >= a.s",
+                       "capture_date < a.s + INTERVAL 30 DAY",
+                       "a.s", "a.s + INTERVAL 30 DAY - INTERVAL 15 MINUTE")
+
 _ATTRS_SQL = """d.container_id, d.meter_name, d.route, d.location, d.meter_function, d.meters_lat,
   d.meters_long, d.wells_lat, d.wells_long, d.wells_name"""
 _MEASURES_SQL = """x.differential_pressure, x.static_pressure, x.flow_rate, x.flow_today,
@@ -421,7 +442,7 @@ SELECT {_ATTRS_SQL}, {_MEASURES_SQL} FROM dense x JOIN dim d USING (container_id
 """
 
 FORWARD_FILL_SQL = _SPAN_SQL + f"""
-SELECT {_ATTRS_SQL}, {_MEASURES_SQL} FROM filled x JOIN dim d USING (container_id)
+SELECT {_ATTRS_SQL}, {_MEASURES_SQL} FROM filled x JOIN dim d USING (container_id) WHERE NOT x.is_seed
 """
 
 METER_SERIES_SQL = _SPAN_SQL + f"""
