@@ -13,6 +13,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Table ``name`` as a file-stream source pattern.
+
+    A file stream reads a folder or a glob; the one-alternative glob
+    ``{<name>.parquet}`` matches the table whether it is a file or a folder.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
