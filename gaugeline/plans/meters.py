@@ -157,6 +157,9 @@ def reading_dedup(spark: SparkSession, root: str) -> DataFrame:
     return R.dedup_readings(read_table(spark, root, "readings"))
 
 
+READING_DEDUP_SQL = "SELECT DISTINCT point_id, capture_date, value FROM readings"
+
+
 def slice_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean of usable readings per point and 15-minute slice."""
     return R.slice_average(read_table(spark, root, "readings"))
