@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import SLICE, interval, ntz
+from gaugeline.operators.joins import checked_broadcast
 from gaugeline.operators.points import mapped
 from gaugeline.schemas import ATTRIBUTES, MEASURES
 
@@ -50,31 +51,50 @@ def scaffold(meter_keys: DataFrame, first: dt.datetime, last: dt.datetime,
     return meter_keys.select(KEY, F.explode(grid_column(first, last, step)).alias(TS))
 
 
-def wide_values(slices: DataFrame, point_map_df: DataFrame) -> DataFrame:
-    """Pivot slice values onto meters: one row per meter and slice with data.
+def resolve(slices: DataFrame, point_map_df: DataFrame) -> DataFrame:
+    """Slice values onto the (meter, measure) pairs their point feeds.
 
     Slices are aggregated before this join, so a point's readings have already
     shrunk to one row per slice; a point feeding several meters fans out to
-    each.  A (meter, measure, slice) cell has at most one value.
+    each.  The point map is dimension-sized and broadcast after a size check.
     """
-    resolved = slices.join(mapped(point_map_df), "point_id").select(
+    pm = checked_broadcast(mapped(point_map_df).select(KEY, "operation", "point_id"))
+    return slices.join(pm, "point_id").select(
         KEY, F.col("slice_start").alias(TS), "operation", "value")
-    return (resolved.groupBy(KEY, TS).pivot("operation", list(MEASURES))
-            .agg(F.first("value")))
 
 
-def densify(meter_keys: DataFrame, wide: DataFrame, first: dt.datetime,
-            last: dt.datetime, partitions: int | None = None) -> DataFrame:
-    """Scaffold left-joined to the pivot on (container_id, timestamp).
+def wide_values(slices: DataFrame, point_map_df: DataFrame) -> DataFrame:
+    """Pivot slice values onto meters: one row per meter and slice with data.
+
+    A (meter, measure, slice) cell has at most one value.
+    """
+    return (resolve(slices, point_map_df).groupBy(KEY, TS)
+            .pivot("operation", list(MEASURES)).agg(F.first("value")))
+
+
+def densify(meter_keys: DataFrame, resolved: DataFrame, first: dt.datetime,
+            last: dt.datetime, seeds: DataFrame | None = None) -> DataFrame:
+    """Every meter on every grid timestamp with its measures' slice values.
 
-    Both sides are hash-partitioned on container_id only, so the join and all
-    later per-meter windows reuse one partitioning instead of shuffling again.
+    Grid rows, long ``(meter, timestamp, operation, value)`` rows and optional
+    seed rows (marked ``_seed``) are unioned and shuffled once by
+    container_id.  A same-timestamp window (``RANGE`` frame of the current
+    row's peers) lifts each measure's value onto the grid row; the value rows
+    are then dropped.  The result stays partitioned by meter and sorted by
+    time, so the fill and calculation windows that follow add no exchange.
     """
-    grid = scaffold(meter_keys, first, last)
-    args = ([partitions] if partitions else []) + [KEY]
-    grid = grid.repartition(*args)
-    wide = wide.where(F.col(TS).between(ntz(first), ntz(last))).repartition(*args)
-    return grid.join(wide, [KEY, TS], "left")
+    grid = scaffold(meter_keys, first, last).withColumn("_slot", F.lit(True))
+    vals = (resolved.where(F.col(TS).between(ntz(first), ntz(last)))
+            .select(KEY, TS, *[F.when(F.col("operation") == m, F.col("value")).alias(m)
+                               for m in MEASURES], F.lit(False).alias("_slot")))
+    rows = grid.unionByName(vals, allowMissingColumns=True)
+    if seeds is not None:
+        rows = (rows.withColumn("_seed", F.lit(False))
+                .unionByName(seeds.withColumns({"_slot": F.lit(True), "_seed": F.lit(True)}),
+                             allowMissingColumns=True))
+    peers = meter_window().rangeBetween(Window.currentRow, Window.currentRow)
+    rows = rows.withColumns({m: F.max(m).over(peers) for m in MEASURES})
+    return rows.where(F.col("_slot")).drop("_slot")
 
 
 def forward_fill(df: DataFrame, columns=MEASURES) -> DataFrame:
@@ -84,7 +104,11 @@ def forward_fill(df: DataFrame, columns=MEASURES) -> DataFrame:
 
 
 def with_attributes(series: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Attach the ten descriptive attributes and order the columns."""
-    attrs = dimension.select(*ATTRIBUTES)
+    """Attach the ten descriptive attributes and order the columns.
+
+    The attributes are dimension-sized and broadcast after a size check, so
+    the meter-partitioned series is not shuffled again.
+    """
+    attrs = checked_broadcast(dimension.select(*ATTRIBUTES))
     rest = [c for c in series.columns if c not in (KEY, TS) and c not in MEASURES]
     return series.join(attrs, KEY).select(*ATTRIBUTES, *MEASURES, TS, *rest)

@@ -40,8 +40,8 @@ def span_history(spark: SparkSession, root: str) -> DataFrame:
     target = read_table(spark, root, "series_target")
     span = spans.Span.after_checkpoint(checkpoint(spark, root))
     seeds = spans.seed_rows(target, span.first, C.lookback_rows(C.METER_CALCS))
-    rows = spans.dense(src.dimension, src.point_map, src.readings, span)
-    new = spans.series(rows, C.METER_CALCS, seeds)
+    rows = spans.dense(src.dimension, src.point_map, src.readings, span, seeds)
+    new = spans.series(rows, C.METER_CALCS)
     stored = target.where(F.col(S.TS) < ntz(span.first)).select(
         S.KEY, S.TS, *MEASURES, *[F.col(c).cast("double").alias(c) for c in
                                   [c.target for c in C.METER_CALCS]])
