@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.session import ensure_rdd_checkpoint_dir
+
 #: Rounds between lineage cuts in iterative jobs.
 CHECKPOINT_EVERY = 4
 
@@ -20,6 +22,7 @@ def connected_groups(ids: DataFrame, links: DataFrame, max_rounds: int = 1000) -
     changes (a count, the only value sent to the driver per round); lineage is
     cut with ``checkpoint()`` into the cluster's checkpoint folder.
     """
+    ensure_rdd_checkpoint_dir(ids.sparkSession)
     links = links.select("container_id", "node").distinct()
     labels = ids.select("container_id", F.col("container_id").alias("label")).distinct()
     for rnd in range(max_rounds):
@@ -32,6 +35,7 @@ def connected_groups(ids: DataFrame, links: DataFrame, max_rounds: int = 1000) -
         new = new.checkpoint() if rnd % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else new.cache()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "container_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

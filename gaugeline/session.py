@@ -37,17 +37,28 @@ def build_session(app_name: str = "gaugeline", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job state and work tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set,
+    otherwise a folder inside the cluster's ``spark.sql.warehouse.dir``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running jobs that write tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors "
+                "before running jobs that write tables")
+        root = f"{warehouse.rstrip('/')}/_gaugeline_work"
     return root.rstrip("/")
 
 
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: point it under the shared root."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
