@@ -57,8 +57,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, repr(x) if isinstance(x, float) else str(x))
-                 for x in row)
+    """Sort key: exact non-float values first, then floats to six digits, so
+    values that differ only in their last bits still line up."""
+    exact = tuple((0, "") if x is None else (1, str(x))
+                  for x in row if not isinstance(x, float))
+    floats = tuple((0, "") if x is None else (1, f"{x:.6g}")
+                   for x in row if isinstance(x, float))
+    return exact + floats
 
 
 def rows_of_spark(df) -> list[tuple]:

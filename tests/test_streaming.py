@@ -65,3 +65,28 @@ def test_ingest_restart_and_replay_give_same_store(spark, sf001):
     again = SC.stored_clicks(store)
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     assert_same_rows(again, SC.CLICK_STREAM_INGEST_SQL, sf001)
+
+
+def _split_readings(spark, root, parts):
+    """The readings table as several files in shuffled order: late rows included."""
+    folder = tempfile.mkdtemp(prefix="run-readings-")
+    rows = read_table(spark, root, "readings")
+    for i, chunk in enumerate(rows.randomSplit([1.0] * parts, seed=11)):
+        chunk.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    return folder
+
+
+def test_meter_stream_with_late_batches_equals_batch_load(spark, sf001):
+    from gaugeline.operators import calcs as C
+    from gaugeline.operators import spans
+    from gaugeline.schemas import SERIES_TARGET
+    folder = _split_readings(spark, sf001, 4)
+    stream = SR.read_readings_stream(spark, f"{folder}/*", max_files_per_trigger=1)
+    src = L.MeterSources.from_root(spark, sf001)
+    span = spans.Span.after_checkpoint(M.checkpoint(spark, sf001))
+    seeds = spans.seed_rows(read_table(spark, sf001, "series_target"), span.first,
+                            C.lookback_rows(C.METER_CALCS))
+    ws = tempfile.mkdtemp(prefix="run-meter-stream-")
+    out = SR.stream_span_series(spark, src, stream, seeds, span, ws)
+    got = out.rows().select(*SERIES_TARGET.fieldNames())
+    assert_same_rows(got, L.METER_INCREMENTAL_LOAD_SQL, sf001, rel=1e-7, abs_=0.0100001)
