@@ -3,8 +3,8 @@
 A calculation list is applied in order and later entries may read earlier
 outputs.  Every calculation is a native window expression over the same
 ``partitionBy(container_id).orderBy(timestamp)``, so the whole list plans as
-one exchange and one sort feeding a chain of Window operators; no Python runs
-per row.
+one exchange and one sort feeding a chain of Window operators.  Only a rolling
+reducer Spark has no native form of runs as a pandas UDF.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ class Diff:
         return self.periods
 
 
-#: Window reducers by name; each skips nulls.
+#: Native window reducers by name; each skips nulls and runs in the JVM.
 REDUCERS = {
     "mean": F.avg,
     "std": F.stddev_samp,
@@ -55,10 +57,34 @@ REDUCERS = {
     "min": F.min,
     "max": F.max,
     "count": F.count,
+    "product": F.product,
     "median": lambda c: F.percentile(c, F.lit(0.5)),
 }
 
 
+def pandas_reducer(name: str):
+    """Any numeric pandas Series reducer (``skew``, ``kurt``, ``sem``, ...) as a window
+    aggregate.
+
+    The slow path: an Arrow-batched pandas UDF evaluated per bounded frame,
+    for reducers Spark has no native equivalent of (its ``skewness`` and
+    ``kurtosis`` lack pandas' bias correction).
+    """
+    if not callable(getattr(pd.Series, name, None)):
+        raise ValueError(f"unknown reducer {name!r}")
+
+    @F.pandas_udf("double")
+    def reduce_frame(values: pd.Series) -> float:
+        out = getattr(values, name)()
+        return None if pd.isna(out) else float(out)
+
+    return reduce_frame
+
+
+def reducer(name: str):
+    return REDUCERS.get(name) or pandas_reducer(name)
+
+
 @dataclass(frozen=True)
 class Rolling:
     """A reducer over this row and the ``rows - 1`` previous rows.
@@ -91,7 +117,7 @@ def validate(calcs: list[Calc]) -> None:
     """Reject settings that would silently compute nothing."""
     for c in calcs:
         if isinstance(c, Rolling):
-            if c.reducer not in REDUCERS:
+            if c.reducer not in REDUCERS and not callable(getattr(pd.Series, c.reducer, None)):
                 raise ValueError(f"unknown reducer {c.reducer!r} for {c.target}")
             if c.rows < 1 or c.min_periods < 0:
                 raise ValueError(f"bad frame for {c.target}")
@@ -122,11 +148,11 @@ def _expr(calc: Calc, w: Window) -> Column:
             return F.when(d < 0, F.try_divide(d, F.col(calc.rate_over))).otherwise(d)
         return d
     frame = w.rowsBetween(-(calc.rows - 1), 0)
-    stat = REDUCERS[calc.reducer](F.col(calc.source)).over(frame)
+    stat = reducer(calc.reducer)(F.col(calc.source)).over(frame)
     if calc.reducer == "count":
         return stat
-    if calc.min_periods > 1:
-        return F.when(F.count(calc.source).over(frame) >= calc.min_periods, stat)
+    if calc.min_periods > 1 or calc.reducer not in REDUCERS:
+        return F.when(F.count(calc.source).over(frame) >= max(1, calc.min_periods), stat)
     return stat
 
 

@@ -43,3 +43,33 @@ def test_schema_evolution_adds_null_column(spark, sf001):
     assert dict(out.dtypes)["prod_rate_24h_mean"] == "decimal(38,2)"
     assert out.where(F.col("prod_rate_24h_mean").isNotNull()).count() == 0
     assert out.count() == T._target(spark, sf001).count()
+
+
+def test_pandas_reducer_matches_pandas_rolling(spark):
+    # Made-up series for the test, with nulls, for a reducer Spark lacks natively.
+    import pandas as pd
+    from gaugeline.operators import calcs as C
+    vals = [1.0, None, 4.0, 2.0, 8.0, None, None, 3.0, 5.0, 13.0]
+    pdf = pd.DataFrame({"container_id": [1] * 10, "timestamp": pd.date_range("2025-03-01", periods=10, freq="15min"),
+                        "x": vals})
+    df = spark.createDataFrame(pdf, "container_id long, timestamp timestamp_ntz, x double")
+    got = [r["x_skew"] for r in C.apply_calcs(df, [C.Rolling("x_skew", "x", 4, "skew")])
+           .orderBy("timestamp").collect()]
+    want = pdf["x"].rolling(4, min_periods=1).apply(lambda s: s.skew()).tolist()
+    for g, w in zip(got, want):
+        assert (g is None and pd.isna(w)) or abs(g - w) < 1e-9, (got, want)
+
+
+def test_diff_over_two_periods_matches_pandas(spark):
+    # Made-up series for the test: differences over the non-null values only.
+    import pandas as pd
+    from gaugeline.operators import calcs as C
+    vals = [5.0, None, 7.0, 10.0, None, 4.0, 9.0]
+    pdf = pd.DataFrame({"container_id": [1] * 7, "timestamp": pd.date_range("2025-03-01", periods=7, freq="15min"),
+                        "x": vals})
+    df = spark.createDataFrame(pdf, "container_id long, timestamp timestamp_ntz, x double")
+    got = [r["d"] for r in C.apply_calcs(df, [C.Diff("d", "x", periods=2)]).orderBy("timestamp").collect()]
+    nonnull = pdf["x"].dropna()
+    want = pd.Series(index=pdf.index, dtype=float)
+    want[nonnull.index] = nonnull.diff(2)
+    assert [None if pd.isna(w) else w for w in want] == got
