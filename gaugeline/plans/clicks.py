@@ -7,6 +7,8 @@ named like the tables; the test suite compares both.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,9 +97,13 @@ CLICK_DECODE_SQL = _VALID_SQL + "SELECT * FROM d"
 
 def click_rejects(spark: SparkSession, root: str,
                   quarantine: str | None = None) -> DataFrame:
-    """Quarantine undecodable messages with the reason; returns what was written."""
-    out = quarantine or new_workspace(spark, "click-quarantine")
-    msg.rejects(_messages(spark, root)).write.mode("overwrite").parquet(out)
+    """Quarantine undecodable messages with the reason; returns what was written.
+
+    Each run writes a new ``run=...`` folder inside ``quarantine`` and never
+    replaces earlier runs.
+    """
+    out = f"{quarantine or new_workspace(spark, 'click-quarantine')}/run={uuid.uuid4().hex}"
+    msg.rejects(_messages(spark, root)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -207,8 +213,9 @@ def click_publish(spark: SparkSession, root: str, topic_dir: str | None = None,
     if fmt == "kafka":
         out.write.format("kafka").options(**(options or {})).save()
         return out
-    path = topic_dir or new_workspace(spark, "click-topic")
-    out.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+    # A topic only grows: publishing appends to the folder.
+    path = f"{topic_dir or new_workspace(spark, 'click-topic')}/batch={uuid.uuid4().hex}"
+    out.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
     return spark.read.format(fmt).load(path)
 
 
