@@ -17,6 +17,7 @@ from gaugeline.schemas import CLICK_FAMILIES, CLICK_LEAVES, MESSAGES
 from gaugeline.session import new_workspace
 from gaugeline.sources.keyed_store import KeyedStore
 from gaugeline.sources.tables import read_table, stream_path
+from gaugeline.streaming.rollup_state import RollupState
 
 #: Columns recording which message last set a stored click.
 ORDER = ["_broker_time", "_partition", "_offset"]
@@ -59,28 +60,52 @@ def store_changes(batch: DataFrame) -> DataFrame:
         F.col("offset").alias("_offset")))
 
 
-def ingest_batch(store: KeyedStore, quarantine: str):
-    """foreachBatch body: quarantine rejects, upsert the latest clicks."""
+class RollupHooks:
+    """Keeps a :class:`RollupState` in step with the store, batch by batch."""
+
+    def __init__(self, state: RollupState, dwell_times: DataFrame):
+        self.state, self.dwell = state, dwell_times
+
+    def _flat(self, rows: DataFrame) -> DataFrame:
+        clicks = ck.flatten_store(rows.select("click_id", *CLICK_FAMILIES))
+        # Only the dwell rows of the batch's clicks are read and deduplicated.
+        dwell = self.dwell.join(clicks.select("click_id"), "click_id", "left_semi")
+        return ck.with_dwell(clicks, dwell)
+
+    def before(self, store: KeyedStore, changes: DataFrame, batch_id: int) -> DataFrame:
+        old, merged = store.preview(changes)
+        return self.state.stage_delta(self._flat(old), self._flat(merged), batch_id)
+
+    def after(self, store: KeyedStore, delta: DataFrame, batch_id: int) -> None:
+        self.state.apply(delta, batch_id)
+
+
+def ingest_batch(store: KeyedStore, quarantine: str, hooks: RollupHooks | None = None):
+    """foreachBatch body: quarantine rejects, upsert the latest clicks.
+
+    ``hooks.before`` sees the changes before the upsert and ``hooks.after``
+    runs once the store holds them.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = msg.dedup_messages(batch).persist()
         # One folder per batch, overwritten on replay: idempotent.
         (msg.rejects(batch).write.mode("overwrite")
          .parquet(f"{quarantine}/batch={batch_id}"))
-        store.upsert(store_changes(batch), batch_id)
+        changes = store_changes(batch).persist()
+        staged = hooks.before(store, changes, batch_id) if hooks else None
+        store.upsert(changes, batch_id)
+        if hooks:
+            hooks.after(store, staged, batch_id)
+        changes.unpersist()
         batch.unpersist()
     return run
 
 
 def start_ingest(messages: DataFrame, store: KeyedStore, quarantine: str, checkpoint: str,
-                 after_batch=None, available_now: bool = True, processing_time: str | None = None):
-    """Start the ingest stream; ``after_batch(store, batch_id)`` runs after each upsert."""
-    body = ingest_batch(store, quarantine)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        body(batch, batch_id)
-        if after_batch is not None:
-            after_batch(store, batch_id)
-
+                 hooks: RollupHooks | None = None, available_now: bool = True,
+                 processing_time: str | None = None):
+    """Start the ingest stream (optionally maintaining a rollup through ``hooks``)."""
+    run = ingest_batch(store, quarantine, hooks)
     writer = (messages.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -101,11 +126,13 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
             .dropDuplicates(["partition", "offset"]))
 
 
-def _ingest_topic(spark: SparkSession, root: str, ws: str, after_batch=None) -> KeyedStore:
+def _ingest_topic(spark: SparkSession, root: str, ws: str,
+                  hooks_for=None) -> KeyedStore:
     store = click_store(spark, f"{ws}/store")
     seed_store(store, read_table(spark, root, "click_store"))
+    hooks = hooks_for(store) if hooks_for else None
     q = start_ingest(read_topic(spark, stream_path(root, "click_messages")), store,
-                     f"{ws}/quarantine", f"{ws}/checkpoint", after_batch)
+                     f"{ws}/quarantine", f"{ws}/checkpoint", hooks)
     q.awaitTermination()
     return store
 
@@ -138,22 +165,32 @@ def _rollup_of(store: KeyedStore, dwell: DataFrame) -> DataFrame:
     return ck.rollup(clicks, ["url", "country"])
 
 
+def start_rollup_state(spark: SparkSession, store: KeyedStore, dwell: DataFrame,
+                       path: str) -> RollupHooks:
+    """Build the rollup state from the store as it is and return its hooks."""
+    state = RollupState(spark, path)
+    state.build(ck.with_dwell(ck.flatten_store(stored_clicks(store)), dwell))
+    return RollupHooks(state, dwell)
+
+
 def click_stream_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the URL-by-country rollup after every ingested micro-batch.
+    """Keep the URL-by-country rollup current while the topic streams in.
 
-    Distinct users stay exact and replaced clicks count only with their
-    latest fields because each refresh aggregates the upserted store in batch
-    (a streaming aggregate could neither count distinct nor retract).
+    A streaming aggregate could neither count distinct users exactly nor
+    retract a replaced click, so each micro-batch applies its changed clicks
+    to the rollup state incrementally (see ``rollup_state``): work per batch
+    follows the batch and the groups it touches, not the size of the store.
     """
     ws = new_workspace(spark, "click-rollup")
     dwell = read_table(spark, root, "dwell_times")
-    out = f"{ws}/rollup"
+    holder = {}
 
-    def refresh(store: KeyedStore, batch_id: int) -> None:
-        _rollup_of(store, dwell).write.mode("overwrite").parquet(out)
+    def hooks_for(store: KeyedStore) -> RollupHooks:
+        holder["hooks"] = start_rollup_state(spark, store, dwell, f"{ws}/rollup")
+        return holder["hooks"]
 
-    _ingest_topic(spark, root, ws, refresh)
-    return spark.read.parquet(out)
+    _ingest_topic(spark, root, ws, hooks_for)
+    return holder["hooks"].state.result()
 
 
 CLICK_STREAM_ROLLUP_SQL = f"""

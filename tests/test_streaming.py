@@ -90,3 +90,18 @@ def test_meter_stream_with_late_batches_equals_batch_load(spark, sf001):
     out = SR.stream_span_series(spark, src, stream, seeds, span, ws)
     got = out.rows().select(*SERIES_TARGET.fieldNames())
     assert_same_rows(got, L.METER_INCREMENTAL_LOAD_SQL, sf001, rel=1e-7, abs_=0.0100001)
+
+
+def test_incremental_rollup_over_batches_and_replay(spark, sf001):
+    topic = _split_topic(spark, sf001, 4)
+    ws = tempfile.mkdtemp(prefix="run-rollup-")
+    store = SC.click_store(spark, f"{ws}/store", buckets=8)
+    SC.seed_store(store, read_table(spark, sf001, "click_store"))
+    hooks = SC.start_rollup_state(spark, store, read_table(spark, sf001, "dwell_times"),
+                                  f"{ws}/rollup")
+    src = spark.readStream.schema(SC.MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{topic}/*")
+    SC.start_ingest(src, store, f"{ws}/q", f"{ws}/ckpt", hooks).awaitTermination()
+    assert_same_rows(hooks.state.result(), SC.CLICK_STREAM_ROLLUP_SQL, sf001)
+    # Every batch again, same ids: staged deltas are reused and skipped per key.
+    SC.start_ingest(src, store, f"{ws}/q", f"{ws}/ckpt-replay", hooks).awaitTermination()
+    assert_same_rows(hooks.state.result(), SC.CLICK_STREAM_ROLLUP_SQL, sf001)
