@@ -40,7 +40,7 @@ def _final_clicks(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "click_messages"))
 
 
-# DuckDB building blocks shared by the reference SQL below.
+# DuckDB building blocks shared by the statements below.
 _VALID_SQL = """
 WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM click_messages),
 s AS (SELECT *, string_split(decode(value), ',') AS parts FROM m),
