@@ -51,14 +51,16 @@ def scaffold(meter_keys: DataFrame, first: dt.datetime, last: dt.datetime,
     return meter_keys.select(KEY, F.explode(grid_column(first, last, step)).alias(TS))
 
 
-def resolve(slices: DataFrame, point_map_df: DataFrame) -> DataFrame:
+def resolve(slices: DataFrame, point_map_df: DataFrame,
+            broadcast: bool | None = None) -> DataFrame:
     """Slice values onto the (meter, measure) pairs their point feeds.
 
     Slices are aggregated before this join, so a point's readings have already
     shrunk to one row per slice; a point feeding several meters fans out to
     each.  The point map is dimension-sized and broadcast after a size check.
     """
-    pm = checked_broadcast(mapped(point_map_df).select(KEY, "operation", "point_id"))
+    pm = checked_broadcast(mapped(point_map_df).select(KEY, "operation", "point_id"),
+                           decided=broadcast)
     return slices.join(pm, "point_id").select(
         KEY, F.col("slice_start").alias(TS), "operation", "value")
 
@@ -103,12 +105,13 @@ def forward_fill(df: DataFrame, columns=MEASURES) -> DataFrame:
     return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
 
 
-def with_attributes(series: DataFrame, dimension: DataFrame) -> DataFrame:
+def with_attributes(series: DataFrame, dimension: DataFrame,
+                    broadcast: bool | None = None) -> DataFrame:
     """Attach the ten descriptive attributes and order the columns.
 
     The attributes are dimension-sized and broadcast after a size check, so
     the meter-partitioned series is not shuffled again.
     """
-    attrs = checked_broadcast(dimension.select(*ATTRIBUTES))
+    attrs = checked_broadcast(dimension.select(*ATTRIBUTES), decided=broadcast)
     rest = [c for c in series.columns if c not in (KEY, TS) and c not in MEASURES]
     return series.join(attrs, KEY).select(*ATTRIBUTES, *MEASURES, TS, *rest)

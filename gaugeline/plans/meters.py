@@ -11,14 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.operators import calcs as C
 from gaugeline.operators import graph
 from gaugeline.operators import points as P
 from gaugeline.operators import readings as R
 from gaugeline.operators import series as S
 from gaugeline.operators import spans
 from gaugeline.schemas import MEASURES, WELL_MEASURES
-from gaugeline.sources.tables import read_readings, read_table
+from gaugeline.plans.inputs import MeterSources
+from gaugeline.sources.tables import read_table
 
 #: Reference time of the staleness report.
 STALE_AS_OF = dt.datetime(2025, 4, 2)
@@ -332,28 +332,29 @@ def time_grid(spark: SparkSession, root: str) -> DataFrame:
     return S.time_grid(spark, span.first, span.last)
 
 
-def _dense(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    dim = dimension(spark, root)
-    rows = spans.dense(dim, P.point_map(dim), read_readings(spark, root), _span(spark, root))
-    return dim, rows
+def _dense(spark: SparkSession, root: str) -> tuple[MeterSources, DataFrame]:
+    src = MeterSources.from_root(spark, root)
+    rows = spans.dense(src.dimension, src.point_map, src.readings, _span(spark, root),
+                       broadcast=src.broadcast)
+    return src, rows
 
 
 def dense_series(spark: SparkSession, root: str) -> DataFrame:
     """Every meter on every slice of the span, with slice values or nulls."""
-    dim, rows = _dense(spark, root)
-    return S.with_attributes(rows, dim)
+    src, rows = _dense(spark, root)
+    return S.with_attributes(rows, src.dimension, src.broadcast)
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """The dense series with gaps carrying the last known value."""
-    dim, rows = _dense(spark, root)
-    return S.with_attributes(S.forward_fill(rows), dim)
+    src, rows = _dense(spark, root)
+    return S.with_attributes(S.forward_fill(rows), src.dimension, src.broadcast)
 
 
 def meter_series(spark: SparkSession, root: str) -> DataFrame:
     """Filled dense rows of the span with the six derived columns, started cold."""
-    dim, rows = _dense(spark, root)
-    return S.with_attributes(spans.series(rows), dim)
+    src, rows = _dense(spark, root)
+    return S.with_attributes(spans.series(rows), src.dimension, src.broadcast)
 
 
 def flow_counter_resets(spark: SparkSession, root: str) -> DataFrame:

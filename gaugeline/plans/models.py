@@ -12,7 +12,7 @@ from gaugeline.operators import points as P
 from gaugeline.operators import readings as R
 from gaugeline.operators import series as S
 from gaugeline.operators import spans
-from gaugeline.plans.loads import MeterSources
+from gaugeline.plans.inputs import MeterSources
 from gaugeline.plans.meters import checkpoint
 from gaugeline.schemas import MEASURES
 from gaugeline.sources.tables import read_table
@@ -40,7 +40,7 @@ def span_history(spark: SparkSession, root: str) -> DataFrame:
     target = read_table(spark, root, "series_target")
     span = spans.Span.after_checkpoint(checkpoint(spark, root))
     seeds = spans.seed_rows(target, span.first, C.lookback_rows(C.METER_CALCS))
-    rows = spans.dense(src.dimension, src.point_map, src.readings, span, seeds)
+    rows = spans.dense(src.dimension, src.point_map, src.readings, span, seeds, src.broadcast)
     new = spans.series(rows, C.METER_CALCS)
     stored = target.where(F.col(S.TS) < ntz(span.first)).select(
         S.KEY, S.TS, *MEASURES, *[F.col(c).cast("double").alias(c) for c in
@@ -58,5 +58,6 @@ def meter_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFr
     """Cluster meters by their hour-of-day pressure and flow profiles."""
     src = MeterSources.from_root(spark, root)
     span = spans.Span.after_checkpoint(checkpoint(spark, root))
-    filled = S.forward_fill(spans.dense(src.dimension, src.point_map, src.readings, span))
+    filled = S.forward_fill(spans.dense(src.dimension, src.point_map, src.readings, span,
+                                        broadcast=src.broadcast))
     return models.cluster_profiles(models.hourly_profiles(filled, PROFILE_MEASURES), k)

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeline.plans import loads as L
 from gaugeline.plans import meters as M
