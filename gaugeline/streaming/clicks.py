@@ -225,26 +225,35 @@ def click_rollup_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def stream_click_windows(spark: SparkSession, root: str) -> DataFrame:
+def count_click_windows(spark: SparkSession, messages: DataFrame, workspace: str,
+                        available_now: bool = True) -> KeyedStore:
     """Count valid messages per URL in 5-minute broker-time windows, streaming.
 
     Landed copies are dropped with a streaming dedup on the message key; no
     watermark is set, so no message is ever dropped as late.  Updated counts
-    are upserted into a keyed table per micro-batch.
+    are upserted into a keyed table per micro-batch; offsets and state live in
+    the checkpoint, so a restart neither loses nor double-counts messages.
     """
-    ws = new_workspace(spark, "click-windows")
-    messages = read_topic(spark, stream_path(root, "click_messages"))
     decoded = msg.decode(messages.dropDuplicates(msg.MESSAGE_KEY))
     counts = (decoded.groupBy(F.window("broker_time", "5 minutes").start.alias("window_start"), "url")
               .agg(F.count(F.lit(1)).alias("messages")))
-    store = KeyedStore(spark, f"{ws}/windows", ["window_start", "url"], ["_batch"])
+    store = KeyedStore(spark, f"{workspace}/windows", ["window_start", "url"], ["_batch"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", f"{ws}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+              .option("checkpointLocation", f"{workspace}/checkpoint"))
+    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        q.awaitTermination()
+    return store
+
+
+def stream_click_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Count arriving clicks per URL in five-minute windows of broker time."""
+    ws = new_workspace(spark, "click-windows")
+    store = count_click_windows(spark, read_topic(spark, stream_path(root, "click_messages")), ws)
     return store.rows().select("window_start", "url", "messages")
 
 

@@ -104,3 +104,21 @@ def test_incremental_rollup_over_batches_and_replay(spark, sf001):
     # Every batch again, same ids: staged deltas are reused and skipped per key.
     SC.start_ingest(src, store, f"{ws}/q", f"{ws}/ckpt-replay", hooks).awaitTermination()
     assert_same_rows(hooks.state.result(), SC.CLICK_STREAM_ROLLUP_SQL, sf001)
+
+
+def test_window_counts_survive_a_restart(spark, sf001):
+    # The topic arrives in two installments; the second comes after a restart
+    # and holds landed copies of messages already counted.
+    topic = tempfile.mkdtemp(prefix="run-topic-")
+    msgs = read_table(spark, sf001, "click_messages")
+    parts = msgs.randomSplit([1.0] * 4, seed=3)
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(os.path.join(topic, f"part{i}"))
+    ws = tempfile.mkdtemp(prefix="run-windows-")
+    src = spark.readStream.schema(SC.MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{topic}/*")
+    SC.count_click_windows(spark, src, ws)
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(os.path.join(topic, f"part{i}"))
+    store = SC.count_click_windows(spark, src, ws)
+    got = store.rows().select("window_start", "url", "messages")
+    assert_same_rows(got, SC.STREAM_CLICK_WINDOWS_SQL, sf001)
