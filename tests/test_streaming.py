@@ -122,3 +122,20 @@ def test_window_counts_survive_a_restart(spark, sf001):
     store = SC.count_click_windows(spark, src, ws)
     got = store.rows().select("window_start", "url", "messages")
     assert_same_rows(got, SC.STREAM_CLICK_WINDOWS_SQL, sf001)
+
+
+def test_slice_state_survives_a_restart(spark, sf001):
+    # Readings arrive in two installments in shuffled order, with a restart
+    # between them; late rows of the second update slices of the first.
+    folder = _split_readings(spark, sf001, 4)
+    staged = tempfile.mkdtemp(prefix="run-readings-stream-")
+    files = sorted(os.listdir(folder))
+    ws = tempfile.mkdtemp(prefix="run-slices-")
+    for first, last in ((0, 2), (2, 4)):
+        for name in files[first:last]:
+            spark.read.parquet(os.path.join(folder, name)).coalesce(1).write.parquet(
+                os.path.join(staged, name))
+        stream = SR.read_readings_stream(spark, f"{staged}/*", max_files_per_trigger=1)
+        store = SR.maintain_slices(spark, stream, ws)
+    got = store.rows().select("point_id", "slice_start", "value", "readings")
+    assert_same_rows(got, M.SLICE_AVERAGE_SQL, sf001, rel=1e-9, abs_=1e-9)
