@@ -78,6 +78,7 @@ class RollupHooks:
 
     def after(self, store: KeyedStore, delta: DataFrame, batch_id: int) -> None:
         self.state.apply(delta, batch_id)
+        self.state.release(batch_id)
 
 
 def ingest_batch(store: KeyedStore, quarantine: str, hooks: RollupHooks | None = None):

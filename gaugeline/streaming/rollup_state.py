@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.sources.keyed_store import BUCKET, KeyedStore
+from gaugeline.sources.keyed_store import BUCKET, KeyedStore, remove_own_folder
 from gaugeline.sources.target import path_exists
 
 GROUP = ["url", "country"]
@@ -65,6 +65,7 @@ class RollupState:
         self.pairs = KeyedStore(spark, f"{path}/pairs", PAIR, ["_last_batch"], buckets,
                                 bucket_keys=GROUP)
         self.groups = KeyedStore(spark, f"{path}/groups", GROUP, ["_last_batch"], buckets)
+        self._made: set[str] = set()
 
     def build(self, clicks_with_dwell: DataFrame) -> None:
         """Initial state from the clicks already in the store."""
@@ -83,8 +84,20 @@ class RollupState:
             delta = _summed(contributions(new, 1).unionByName(contributions(old, -1)))
             nonzero = (F.col("d_clicks") != 0) | (F.col("d_sum") != 0) | (F.col("d_cnt") != 0)
             delta.where(nonzero).write.mode("overwrite").parquet(path)
+            self._made.add(path)
         return self.spark.read.parquet(path)
 
+    def release(self, batch_id: int) -> None:
+        """Drop the batch's staged delta once applied, if this process made it.
+
+        A replay after that finds the store already updated, so the delta it
+        recomputes is empty and changes nothing.
+        """
+        path = f"{self.path}/deltas/batch={batch_id}"
+        if path in self._made:
+            remove_own_folder(self.spark, path)
+            self._made.discard(path)
+
     def apply(self, delta: DataFrame, batch_id: int) -> None:
         """Add the delta to the per-user rows it touches, then refresh their groups."""
         b = F.lit(batch_id).cast("long")
