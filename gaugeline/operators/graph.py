@@ -1,4 +1,4 @@
-"""Connected groups of entities linked through shared nodes."""
+"""Connected components and groups of entities linked through shared nodes."""
 
 from __future__ import annotations
 
@@ -7,40 +7,49 @@ from pyspark.sql import functions as F
 
 from gaugeline.session import ensure_rdd_checkpoint_dir
 
-#: Rounds between lineage cuts in iterative jobs.
-CHECKPOINT_EVERY = 4
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (``a``, ``b``) with the least id it reaches.
+
+    Returns ``node``, ``label``. Large-star and small-star steps alternate: each hangs
+    nodes on the least id in sight, so a long chain shrinks by a constant factor per
+    round instead of one hop. Both steps are a minimum per node (combined before the
+    shuffle) and a join back, so a node with very many links is no hot spot. Each round
+    is cut with ``checkpoint()``; only a count and a checksum reach the driver.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    edges = (edges.where("a != b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        edges = (both.join(low, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct())
+        low = edges.groupBy("a").agg(F.min("b").alias("low"))
+        edges = (edges.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                 .union(low.select("a", "low")).distinct().checkpoint())
+        state = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
+        edges.select("b", "b").distinct())
 
-def connected_groups(ids: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label each id with the least id of its connected group.
 
-    ``ids`` has ``container_id``; ``links`` has (``container_id``, ``node``),
-    two ids being linked when they share a node.  Min-label propagation
-    alternates ``node label = min(label of its ids)`` and ``id label =
-    min(own, labels of its nodes)``: both are map-side-combined aggregates, so
-    a node shared by many ids is not a hot spot.  The loop stops when no label
-    changes (a count, the only value sent to the driver per round); lineage is
-    cut with ``checkpoint()`` into the cluster's checkpoint folder.
+def connected_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Label each id with the least id of its connected group, and count the group.
+
+    ``ids`` has ``container_id``; ``links`` has (``container_id``, ``node``), two ids
+    being linked when they share a node. Every id of a node is linked to the node's
+    least id, which keeps the number of edges linear.
     """
-    ensure_rdd_checkpoint_dir(ids.sparkSession)
     links = links.select("container_id", "node").distinct()
-    labels = ids.select("container_id", F.col("container_id").alias("label")).distinct()
-    for rnd in range(max_rounds):
-        node_label = (links.join(labels, "container_id")
-                      .groupBy("node").agg(F.min("label").alias("nlabel")))
-        offered = (links.join(node_label, "node")
-                   .groupBy("container_id").agg(F.min("nlabel").alias("offer")))
-        new = (labels.join(offered, "container_id", "left")
-               .select("container_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = new.checkpoint() if rnd % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "container_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"groups did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "container_id", F.col("label").alias("group_id"), "group_size")
+    least = links.groupBy("node").agg(F.min("container_id").alias("b"))
+    found = connected_components(
+        links.join(least, "node").select(F.col("container_id").alias("a"), "b"))
+    labels = (ids.select("container_id").distinct()
+              .join(found.withColumnRenamed("node", "container_id"), "container_id", "left")
+              .select("container_id", F.coalesce("label", "container_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("container_id", "group_id", "group_size")
