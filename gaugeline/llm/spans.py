@@ -38,11 +38,12 @@ class SpanHasher:
             self._up, self._down = np.cumprod(up), np.cumprod(down)
         return self._up, self._down
 
-    def __call__(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def __call__(self, symbols: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+        """Hashes of each group of spans, given as arrays of starts and ends."""
         up, down = self._powers(len(symbols) + 1)
         total = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * up[: len(symbols)], out=total[1:])
-        return mix((total[ends] - total[starts]) * down[starts])
+        return [mix((total[ends] - total[starts]) * down[starts]) for starts, ends in spans]
 
 
 HASH = SpanHasher()
@@ -73,10 +74,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, A-Z lower-cased, and each row's offsets in them."""
+def words(column: pa.Array, table: np.ndarray, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """Hashes of all words in order, A-Z lower-cased, and each row's offsets in them.
+
+    For each length in ``heads`` a further array has the hashes of the words' first bytes.
+    """
     data, offsets = text_bytes(column)
-    hashes, counts, at = [], np.zeros(len(column), np.int64), 0
+    counts, at = np.zeros(len(column), np.int64), 0
+    hashes = [[np.zeros(0, np.uint64)] for _ in range(1 + len(heads))]
     borders = offsets[1:-1]
     while at < len(data):
         end = _cut(data, table, at, offsets)
@@ -87,12 +92,14 @@ def words(column: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = np.concatenate((inside[1:], [False]))
         after[cut - 1] = False
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-        hashes.append(HASH(_SYMBOLS[block], starts, ends))
+        found = HASH(_SYMBOLS[block], (starts, ends), *((starts, np.minimum(starts + n, ends)) for n in heads))
+        for kept, new in zip(hashes, found, strict=True):
+            kept.append(new)
         rows = np.searchsorted(offsets, starts + at, "right") - 1
         counts += np.bincount(rows, minlength=len(column))
         at = end
-    found = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    return found, np.concatenate(([0], np.cumsum(counts)))
+    first, *rest = (np.concatenate(x) for x in hashes)
+    return first, np.concatenate(([0], np.cumsum(counts))), *rest
 
 
 def _cut(data: np.ndarray, table: np.ndarray, at: int, offsets: np.ndarray) -> int:
