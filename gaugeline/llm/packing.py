@@ -66,13 +66,19 @@ def combinations(window: int) -> list[tuple[int, ...]]:
     return sorted(set(pairs) | set(triples))
 
 
-def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray, rounds: int = 400) -> np.ndarray:
-    """``x >= 0`` with small ``|matrix x - target|``: accelerated projected gradient steps."""
-    step = 1 / max(np.linalg.norm(matrix, 2) ** 2, 1e-9)
-    x = y = np.zeros(matrix.shape[1])
+def non_negative_least_squares(ways: list[tuple[int, ...]], target: np.ndarray, rounds: int = 400) -> np.ndarray:
+    """How often to use each way so that the lengths used come close to ``target``.
+
+    Accelerated projected gradient steps on the sparse matrix of lengths by ways.
+    """
+    lengths = np.concatenate(ways)
+    owner = np.repeat(np.arange(len(ways)), [len(w) for w in ways])
+    step = 1 / (np.bincount(lengths).max() * np.bincount(owner).max())
+    x = y = np.zeros(len(ways))
     t = 1.0
     for _ in range(rounds):
-        new = np.maximum(0, y - step * (matrix.T @ (matrix @ y - target)))
+        error = np.bincount(lengths, y[owner], len(target)) - target
+        new = np.maximum(0, y - step * np.bincount(owner, error[lengths], len(ways)))
         after = (1 + (1 + 4 * t * t) ** 0.5) / 2
         x, y, t = new, new + (t - 1) / after * (new - x), after
     return x
@@ -84,11 +90,8 @@ def plan(histogram: dict[int, int], window: int) -> tuple[list[tuple[int, int, i
     Tails of one length are numbered from 0. Also returns the number of sequences used.
     """
     ways = combinations(window)
-    matrix = np.zeros((window, len(ways)))
-    for i, way in enumerate(ways):
-        np.add.at(matrix[:, i], list(way), 1)
     target = np.array([histogram.get(n, 0) for n in range(window)], float)
-    repeats = non_negative_least_squares(matrix, target)
+    repeats = non_negative_least_squares(ways, target)
     left, used = dict(histogram), dict.fromkeys(histogram, 0)
     rows, sequence = [], 0
     # Rounded down first; then greedily what rounding left.
@@ -162,7 +165,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024) -
     slots = slots.groupBy("tail_length").agg(F.collect_list(F.struct("low", "high", "sequence", "offset")).alias("slots"))
     ranked = running_total(tails, "part", "place", "one", "rank", ("tail_length",))
     ranked = ranked.join(F.broadcast(slots), "tail_length", "left").withColumn(
-        "slot", F.filter("slots", lambda s: (s["low"] <= F.col("rank")) & (F.col("rank") < s["high"]))[0]).drop("slots")
+        "slot", F.get(F.filter("slots", lambda s: (s["low"] <= F.col("rank")) & (F.col("rank") < s["high"])), F.lit(0))).drop("slots")
     ranked.write.parquet(f"{folder}-tails")
     ranked = spark.read.parquet(f"{folder}-tails")
     placed = ranked.where("slot is not null").select(
