@@ -150,7 +150,7 @@ def _expr(calc: Calc, w: Window) -> Column:
     frame = w.rowsBetween(-(calc.rows - 1), 0)
     stat = reducer(calc.reducer)(F.col(calc.source)).over(frame)
     if calc.reducer == "count":
-        return stat
+        return F.when(stat >= calc.min_periods, stat)
     if calc.min_periods > 1 or calc.reducer not in REDUCERS:
         return F.when(F.count(calc.source).over(frame) >= max(1, calc.min_periods), stat)
     return stat

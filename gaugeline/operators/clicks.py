@@ -190,7 +190,8 @@ def sessionize(clicks: DataFrame, user: str, ts: str, gap_seconds: int,
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     starts = prev.isNull() | (payload.seconds_between(prev, F.col(ts)) > gap_seconds)
     c = c.withColumn("_start", F.when(starts, F.col(ts)))
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame, so clicks of one instant share a session in whatever order they come.
+    running = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     c = c.withColumn("_chunk_start", F.max("_start").over(running))
     carried = (c.groupBy(user, "_chunk").agg(F.max("_start").alias("_last_start"))
                .withColumn("_carry", F.last("_last_start", ignorenulls=True).over(

@@ -6,7 +6,7 @@ regression aggregates) or MLlib, per point or per meter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.readings import SPIKE_LIMIT
@@ -51,19 +51,21 @@ def flag_anomalies(slices: DataFrame, threshold: float = 5.0, min_slices: int =
             .select("point_id", "slice_start", "value", "median", "mad", "robust_z", "reason"))
 
 
-def daily_trend_forecast(series: DataFrame, value: str, days: int = 14,
+def daily_trend_forecast(series: DataFrame, value: str,
                          key: str = "container_id", ts: str = "timestamp") -> DataFrame:
     """Forecast the day after each key's last day by a least-squares trend.
 
-    Daily means of ``value`` over the key's last ``days`` days are fitted with
+    Daily means of ``value`` over the key's whole history are fitted with
     ``regr_slope``/``regr_intercept`` (distributed aggregates); with fewer
-    than three days the forecast is their mean.
+    than three days the forecast is their mean.  Days with fewer rows than the
+    key's fullest day are incomplete and left out.
     """
-    daily = (series.where(F.col(value).isNotNull())
-             .groupBy(key, F.to_date(ts).alias("day")).agg(F.avg(value).alias("y")))
+    daily = series.groupBy(key, F.to_date(ts).alias("day")).agg(
+        F.count(ts).alias("_rows"), F.avg(value).alias("y"))
+    daily = (daily.withColumn("_full", F.max("_rows").over(Window.partitionBy(key)))
+             .where((F.col("_rows") == F.col("_full")) & F.col("y").isNotNull()))
     last = daily.groupBy(key).agg(F.max("day").alias("_last"))
     recent = (daily.join(last, key)
-              .where(F.col("day") > F.date_sub("_last", days))
               .withColumn("x", F.datediff("day", "_last").cast("double")))
     fit = recent.groupBy(key).agg(
         F.max("_last").alias("_last"), F.count(F.lit(1)).alias("days_used"),

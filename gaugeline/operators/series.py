@@ -75,7 +75,8 @@ def wide_values(slices: DataFrame, point_map_df: DataFrame) -> DataFrame:
 
 
 def densify(meter_keys: DataFrame, resolved: DataFrame, first: dt.datetime,
-            last: dt.datetime, seeds: DataFrame | None = None) -> DataFrame:
+            last: dt.datetime, seeds: DataFrame | None = None,
+            step: dt.timedelta = SLICE) -> DataFrame:
     """Every meter on every grid timestamp with its measures' slice values.
 
     Grid rows, long ``(meter, timestamp, operation, value)`` rows and optional
@@ -85,7 +86,7 @@ def densify(meter_keys: DataFrame, resolved: DataFrame, first: dt.datetime,
     are then dropped.  The result stays partitioned by meter and sorted by
     time, so the fill and calculation windows that follow add no exchange.
     """
-    grid = scaffold(meter_keys, first, last).withColumn("_slot", F.lit(True))
+    grid = scaffold(meter_keys, first, last, step).withColumn("_slot", F.lit(True))
     vals = (resolved.where(F.col(TS).between(ntz(first), ntz(last)))
             .select(KEY, TS, *[F.when(F.col("operation") == m, F.col("value")).alias(m)
                                for m in MEASURES], F.lit(False).alias("_slot")))

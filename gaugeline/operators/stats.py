@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.session import ensure_rdd_checkpoint_dir
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition that treats two null keys as equal."""
@@ -21,12 +23,14 @@ def exact_median(df: DataFrame, keys: list[str], value: str,
     Nulls in ``value`` are skipped.  A group is never gathered into one task:
     rows are range-partitioned on ``(keys, value)``, so a hot group spans many
     partitions; per-partition counts then give each chunk its global rank
-    offset, and only the chunks holding a middle rank are ranked locally.
+    offset, and only the chunks holding a middle rank are ranked locally.  The
+    ranged rows are checkpointed, because both uses must see the same chunks.
     """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
     data = df.where(F.col(value).isNotNull()).select(*keys, value)
     ranged = (data.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys],
                                       F.col(value))
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     chunks = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
     by_group = Window.partitionBy(*keys)
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

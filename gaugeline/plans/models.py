@@ -48,9 +48,9 @@ def span_history(spark: SparkSession, root: str) -> DataFrame:
     return stored.unionByName(new.select(*stored.columns))
 
 
-def flow_forecast(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+def flow_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each meter's production rate forecast for the day after the loaded span."""
-    return models.daily_trend_forecast(span_history(spark, root), "prod_rate", days).withColumnRenamed(
+    return models.daily_trend_forecast(span_history(spark, root), "prod_rate").withColumnRenamed(
         "predicted", "predicted_prod_rate")
 
 

@@ -168,8 +168,14 @@ def _rollup_of(store: KeyedStore, dwell: DataFrame) -> DataFrame:
 
 def start_rollup_state(spark: SparkSession, store: KeyedStore, dwell: DataFrame,
                        path: str) -> RollupHooks:
-    """Build the rollup state from the store as it is and return its hooks."""
+    """Open the rollup state under ``path``, or build it from the store as it is.
+
+    After a crash the state must not be rebuilt: the store may already hold a batch whose
+    staged changes the stream is about to apply again.
+    """
     state = RollupState(spark, path)
+    if state.pairs.exists() and state.groups.exists():
+        return RollupHooks(state, dwell)
     state.build(ck.with_dwell(ck.flatten_store(stored_clicks(store)), dwell))
     return RollupHooks(state, dwell)
 

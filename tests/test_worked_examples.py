@@ -95,35 +95,35 @@ def _message(value, partition, offset, minute):
 
 @pytest.fixture(scope="module")
 def click_root(spark):
-    # Three placeholder clicks from three users, plus the dirty cases: a later
-    # version of click3, eight fields, ten fields, an empty field, a quoted
+    # Three made-up clicks from three users, plus the dirty cases: a later
+    # version of k-103, eight fields, ten fields, an empty field, a quoted
     # comma that still splits, a null payload, a landed copy and a bad byte.
-    msgs = [_message("click1,user1,timestamp1,url1,country1,city1,browser1,os1,device1", 0, 1, 1),
-            _message("click2,user2,timestamp2,url2,country2,city2,browser2,os2,device2", 0, 2, 2),
-            _message("click3,user3,timestamp3,url9,country9,city3,browser1,os3,device1", 1, 1, 3),
-            _message("click3,user3,timestamp3,url1,country1,city3,browser1,os3,device1", 0, 3, 4),
-            _message("click4,user4,t,url4,country4,city4,browser4,os4", 0, 4, 5),
-            _message("click5,user5,t,url5,country5,city5,browser5,os5,device5,extra", 1, 2, 6),
-            _message("click6,user6,t,url6,,city6,browser6,os6,device6", 1, 3, 7),
-            _message('click7,user7,t,url7,country7,city7,"Edge, Legacy",os7,device7', 1, 4, 8),
+    msgs = [_message("k-101,visitor-1,2025-02-01T00:01:00Z,/page/1,C1,town-1,Vela 1,Tin-1,phone-1", 0, 1, 1),
+            _message("k-102,visitor-2,2025-02-01T00:02:00Z,/page/2,C2,town-2,Vela 2,Tin-2,phone-2", 0, 2, 2),
+            _message("k-103,visitor-3,2025-02-01T00:03:00Z,/page/9,C9,town-3,Vela 1,Tin-3,phone-1", 1, 1, 3),
+            _message("k-103,visitor-3,2025-02-01T00:03:00Z,/page/1,C1,town-3,Vela 1,Tin-3,phone-1", 0, 3, 4),
+            _message("k-104,visitor-4,t,/page/4,C4,town-4,Vela 4,Tin-4", 0, 4, 5),
+            _message("k-105,visitor-5,t,/page/5,C5,town-5,Vela 5,Tin-5,phone-5,extra", 1, 2, 6),
+            _message("k-106,visitor-6,t,/page/6,,town-6,Vela 6,Tin-6,phone-6", 1, 3, 7),
+            _message('k-107,visitor-7,t,/page/7,C7,town-7,"Edge, Legacy",Tin-7,phone-7', 1, 4, 8),
             _message(None, 1, 5, 9),
             _message(None, 1, 5, 9)]
     bad = list(msgs[0])
-    bad[1], bad[4] = b"\xff\xfeclick8,u,t,url8,c8,x,b,o,d", 9
+    bad[1], bad[4] = b"\xff\xfek-108,u,t,/page/8,c8,x,b,o,d", 9
     msgs.append(tuple(bad))
-    store = [("click0", ("user0", None, "url0"), None, ("b", "o", "d"))]
-    dwell = [("click1", 10.0), ("click1", 10.0), ("click2", None)]
+    store = [("k-100", ("visitor-0", None, "/page/0"), None, ("b", "o", "d"))]
+    dwell = [("k-101", 10.0), ("k-101", 10.0), ("k-102", None)]
     return write_tables(spark, {"click_messages": msgs, "click_store": store,
                                 "dwell_times": dwell})
 
 
 def test_decode_and_reject_cases(spark, click_root):
     dec = {r["click_id"]: r for r in P.click_decode(spark, click_root).collect()}
-    assert set(dec) == {"click1", "click2", "click3", "click5", "click6", "click7", "��click8"}
-    assert dec["click5"]["device"] == "device5"
-    assert dec["click6"]["country"] == ""
-    assert (dec["click7"]["browser"], dec["click7"]["os"], dec["click7"]["device"]) == \
-        ('"Edge', ' Legacy"', "os7")
+    assert set(dec) == {"k-101", "k-102", "k-103", "k-105", "k-106", "k-107", "��k-108"}
+    assert dec["k-105"]["device"] == "phone-5"
+    assert dec["k-106"]["country"] == ""
+    assert (dec["k-107"]["browser"], dec["k-107"]["os"], dec["k-107"]["device"]) == \
+        ('"Edge', ' Legacy"', "Tin-7")
     rej = {(r["partition"], r["offset"]): (r["reason"], r["field_count"])
            for r in P.click_rejects(spark, click_root).collect()}
     assert rej == {(0, 4): ("too_few_fields", 8), (1, 5): ("null_payload", None)}
@@ -134,14 +134,14 @@ def test_latest_version_wins_in_the_rollup(spark, click_root):
     from gaugeline.sources.tables import read_table
     final = ck.final_clicks(read_table(spark, click_root, "click_store"),
                             read_table(spark, click_root, "click_messages"))
-    c3 = final.where("click_id = 'click3'").first()
-    assert (c3["url"], c3["country"]) == ("url1", "country1")
+    c3 = final.where("click_id = 'k-103'").first()
+    assert (c3["url"], c3["country"]) == ("/page/1", "C1")
     clicks = ck.with_dwell(final, read_table(spark, click_root, "dwell_times"))
     rows = {(r["url"], r["country"]): r for r in ck.rollup(clicks, ["url", "country"]).collect()}
-    r = rows[("url1", "country1")]
+    r = rows[("/page/1", "C1")]
     assert (r["num_clicks"], r["num_unique_users"], r["avg_time_spent"]) == (2, 2, 10.0)
-    assert rows[("url2", "country2")]["avg_time_spent"] is None
-    assert rows[("url0", None)]["num_clicks"] == 1
+    assert rows[("/page/2", "C2")]["avg_time_spent"] is None
+    assert rows[("/page/0", None)]["num_clicks"] == 1
 
 
 def test_publish_round_trips_through_decode(spark, click_root):
@@ -151,5 +151,5 @@ def test_publish_round_trips_through_decode(spark, click_root):
                                              "timestamp": F.current_timestamp()}))
     row = back.first()
     assert (row["click_id"], row["user_id"], row["timestamp"], row["country"]) == \
-        ("click0", "user0", "", "")
-    assert bytes(published.first()["key"]) == b"click0"
+        ("k-100", "visitor-0", "", "")
+    assert bytes(published.first()["key"]) == b"k-100"
