@@ -15,6 +15,11 @@ into many parts, most parts hold the same shingles in both sets:
 * Sets that must emit common parts (mostly boilerplate, or members of a large family of
   near copies) are compared with each other in blocks of bounded size instead.
 
+Families of near copies are joined first: sets that share one of their least shingle
+hashes are compared with one set of those that share it. This takes a few comparisons a
+set, however large the family. The signatures then only have to find links between sets
+that are not joined yet, so no family is compared pair by pair.
+
 Equal sets are one class throughout. Candidates are verified on their whole texts, and
 the links are joined into components.
 """
@@ -25,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +43,8 @@ COMMON = 0.001
 #: Sets per block of the comparison among boilerplate-like sets, and shingles in it.
 BLOCK_SETS, BLOCK_SHINGLES = 4000, 4_000_000
 SHINGLES_PER_BUCKET = 2_000_000
+#: Least shingle hashes of a set by which its family is looked for.
+HEADS = 8
 _PART = 8  # bits of a shingle hash that do not choose its part
 
 
@@ -50,19 +58,27 @@ def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, offsets, spans.mix(total[offsets[1:]] - total[offsets[:-1]] + sizes).view(np.int64)
 
 
+_DESCRIBED = ["doc_id", "text_key", "n", "set", "heads", "seen"]
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in spans.slices(batches, "text"):
         values, offsets, keys = _sets(batch.column("text"))
-        n = batch.num_rows
+        n, sizes = batch.num_rows, np.diff(offsets)
+        heads = np.minimum(sizes, HEADS)
+        bounds = np.concatenate(([0], np.cumsum(heads)))
+        at = np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], heads)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(keys),
-             pa.nulls(n, pa.int64())], ["doc_id", "n", "set", "seen"])
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), pa.array(keys),
+             pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[at].view(np.int64))),
+             pa.nulls(n, pa.int64())], _DESCRIBED)
         common, seen = np.unique(values, return_counts=True)
         often = seen >= max(4, COMMON / 2 * n)
+        none = pa.nulls(int(often.sum()), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(int(often.sum()), pa.int64()), pa.array(np.zeros(int(often.sum()), np.int64)),
-             pa.array(common[often].view(np.int64)), pa.array(seen[often])],
-            ["doc_id", "n", "set", "seen"])
+            [none, none, none, pa.array(common[often].view(np.int64)),
+             pa.nulls(len(none), pa.list_(pa.int64())),
+             pa.array(seen[often])], _DESCRIBED)
 
 
 def _allowed(a, b):
@@ -99,8 +115,8 @@ def _parts(values: np.ndarray, band: int, common: np.ndarray, seen: np.ndarray,
 class _Signatures:
     """Emit the signatures of distinct sets as packed blocks by signature range."""
 
-    #: One set of a block: key, size, common parts emitted, signatures in the block.
-    SET = np.dtype([("set", "<i8"), ("n", "<i8"), ("common", "<i4"), ("rows", "<i4")])
+    #: One set of a block: key, family, size, common parts emitted, signatures in the block.
+    SET = np.dtype([("set", "<i8"), ("family", "<i8"), ("n", "<i8"), ("common", "<i4"), ("rows", "<i4")])
     SCHEMA = "bucket long, sets binary, signatures binary, ranks binary"
 
     def __init__(self, buckets: int, common: np.ndarray, seen: np.ndarray) -> None:
@@ -113,6 +129,7 @@ class _Signatures:
             rows = rows[np.diff(offsets)[rows] > 0]
             sets = np.zeros(len(rows), self.SET)
             sets["set"], sets["n"] = keys[rows], np.diff(offsets)[rows]
+            sets["family"] = pc.coalesce(batch.column("family"), pa.array(keys)).to_numpy()[rows]
             found, counts = [np.zeros(0, np.uint64)], []
             for i, row in enumerate(rows):
                 mine = values[offsets[row]: offsets[row + 1]]
@@ -157,7 +174,7 @@ class _Signatures:
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Pairs of sets that share signatures of one bucket, with how many they share.
+    """Pairs of sets of two families that share signatures of one bucket, and how many.
 
     A bucket below zero lists sets that emit common parts; they come back without partner.
     """
@@ -170,23 +187,28 @@ def _meet(table: pa.Table) -> pa.Table:
     signature, rank = read("signatures", np.uint64), read("ranks", "<u2").astype(np.int64)
     _, first, place = np.unique(sets["set"], return_index=True, return_inverse=True)
     owner, sets = np.repeat(place, sets["rows"]), sets[first]
-    order = np.lexsort((owner, signature))
+    n, family = sets["n"], sets["family"]
+    order = np.lexsort((owner, family[owner], signature))
     signature, rank, owner = signature[order], rank[order], owner[order]
     fresh = np.ones(len(order), bool)  # the same set may come from several batches
     fresh[1:] = (signature[1:] != signature[:-1]) | (owner[1:] != owner[:-1])
     signature, rank, owner = signature[fresh], rank[fresh], owner[fresh]
-    n, low, high = sets["n"], [owner[:0]], [owner[:0]]
-    step, at = 1, np.arange(len(owner))
-    while len(at):  # the next row of the same signature, the second next, ...
-        at = at[at + step < len(owner)]
-        at = at[signature[at] == signature[at + step]]
-        a, b = owner[at], owner[at + step]
+    other = np.ones(len(owner), bool)
+    other[1:] = (signature[1:] != signature[:-1]) | (family[owner[1:]] != family[owner[:-1]])
+    runs = np.append(np.flatnonzero(other), len(owner))
+    at, low, high = np.arange(len(owner)), [owner[:0]], [owner[:0]]
+    to = runs[np.cumsum(other)]
+    while len(at):  # the first row of the same signature and a later family, the second, ...
+        at, to = at[to < len(owner)], to[to < len(owner)]
+        same = signature[at] == signature[to]
+        at, to = at[same], to[same]
+        a, b = owner[at], owner[to]
         small, large = np.minimum(n[a], n[b]), np.maximum(n[a], n[b])
-        near = (3 * large <= 4 * small) & (np.maximum(rank[at], rank[at + step])
+        near = (3 * large <= 4 * small) & (np.maximum(rank[at], rank[to])
                                            <= _allowed(small, large) + _spare(small))
-        low.append(a[near])
-        high.append(b[near])
-        step += 1
+        low.append(np.minimum(a, b)[near])
+        high.append(np.maximum(a, b)[near])
+        to = to + 1
     pair, shared = np.unique(np.concatenate(low) * len(sets) + np.concatenate(high), return_counts=True)
     a, b = sets[pair // max(len(sets), 1)], sets[pair % max(len(sets), 1)]
     # Common parts are not compared here: a pair may share as many more.
@@ -286,40 +308,76 @@ def similar_components(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "ngram-join")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs.mapInArrow(_describe, "doc_id long, n long, set long, seen long").write.parquet(f"{folder}/sets")
+    docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .withColumn("text_key", F.xxhash64("text")))
+    (docs.mapInArrow(_describe, "doc_id long, text_key long, n long, set long, heads array<long>, seen long")
+     .write.parquet(f"{folder}/sets"))
     described = spark.read.parquet(f"{folder}/sets")
-    members = described.where("seen is null").select("doc_id", "n", "set")
+    members = described.where("seen is null").drop("seen")
     total = members.agg(F.count("n").alias("rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
-    common = (described.where("seen is not null").groupBy("set").agg(F.sum("seen").alias("seen"))
-              .where(F.col("seen") >= max(4, COMMON * total.rows)).toArrow())
-    shingles = common["set"].to_numpy().view(np.uint64)
+    (described.where("seen is not null").groupBy("set").agg(F.sum("seen").alias("seen"))
+     .where(F.col("seen") >= max(4, COMMON * total.rows)).write.parquet(f"{folder}/common"))
+    common = spark.read.parquet(f"{folder}/common")
+
+    _family_pairs(members, common).write.parquet(f"{folder}/family-pairs")
+    close = _verified(docs, members, spark.read.parquet(f"{folder}/family-pairs"), f"{folder}/family")
+    families = connected_components(close)
+    family_of = (members.join(families.withColumnRenamed("node", "set"), "set")
+                 .select("text_key", F.col("label").alias("family")).distinct())
+    family_of.write.parquet(f"{folder}/family-of")
+
+    found = common.toArrow()
+    shingles = found["set"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     emit = _Signatures(1 + total.shingles // SHINGLES_PER_BUCKET, shingles[order],
-                       common["seen"].to_numpy()[order])
-    (docs.select("text").mapInArrow(emit, emit.SCHEMA).groupBy("bucket")
+                       found["seen"].to_numpy()[order])
+    (docs.join(spark.read.parquet(f"{folder}/family-of"), "text_key", "left").select("text", "family")
+     .mapInArrow(emit, emit.SCHEMA).groupBy("bucket")
      .applyInArrow(_meet, "a long, b long, need long, shared long").write.parquet(f"{folder}/met"))
     met = spark.read.parquet(f"{folder}/met")
     pairs = (met.where("b is not null").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
              .where("shared >= need").select("a", "b"))
     pairs.write.parquet(f"{folder}/pairs")
-    pairs, dense = spark.read.parquet(f"{folder}/pairs"), met.where("b is null").select(F.col("a").alias("set"))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(dense).distinct()
-    first = (members.where("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-             .join(wanted, "set", "left_semi"))
-    docs.join(first, "doc_id").select("set", "text").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    (texts.join(dense, "set", "left_semi").mapInArrow(_dense_sets, "set long, shingles binary")
+    links = _verified(docs, members, spark.read.parquet(f"{folder}/pairs"), f"{folder}/rest")
+
+    dense = met.where("b is null").select(F.col("a").alias("set"))
+    (_texts(docs, members, dense).mapInArrow(_dense_sets, "set long, shingles binary")
      .write.parquet(f"{folder}/dense"))
-    verified = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                .mapInArrow(_verify, "a long, b long"))
-    verified.write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links").union(
-        _dense_links(spark.read.parquet(f"{folder}/dense"), folder))
+    links = links.union(families).union(_dense_links(spark.read.parquet(f"{folder}/dense"), folder))
     return _label(members, connected_components(links))
 
 
+def _family_pairs(members: DataFrame, common: DataFrame) -> DataFrame:
+    """Each set with the least set of those that share one of its least hashes (``a``, ``b``).
+
+    Common shingles tell no families apart. The least set is a minimum per hash, so no
+    group of sets is held in memory.
+    """
+    heads = (members.select("set", "n", F.explode("heads").alias("head")).distinct()
+             .join(common.select(F.col("set").alias("head")), "head", "left_anti"))
+    hubs = heads.groupBy("head").agg(F.min(F.struct("set", "n")).alias("hub"))
+    return (heads.join(hubs, "head").where("set != hub.set and 3 * greatest(n, hub.n) <= 4 * least(n, hub.n)")
+            .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
+
+
+def _texts(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One text for each of the ``wanted`` sets (``set``, ``text``)."""
+    first = (members.where("doc_id is not null").groupBy("set")
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("row")).join(wanted, "set", "left_semi")
+             .select("set", "row.*"))
+    return docs.join(first, ["doc_id", "text_key"]).select("set", "text")
+
+
+def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """The ``pairs`` that are similar by their whole texts; ``path`` begins the names of its tables."""
+    spark = docs.sparkSession
+    _texts(docs, members, pairs.select(F.explode(F.array("a", "b")).alias("set"))).write.parquet(f"{path}-texts")
+    texts = spark.read.parquet(f"{path}-texts")
+    (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+     .mapInArrow(_verify, "a long, b long").write.parquet(f"{path}-links"))
+    return spark.read.parquet(f"{path}-links")
+
+
 def _label(members: DataFrame, components: DataFrame) -> DataFrame:
     """Name each row's component by its least ``doc_id``."""
     sets = (members.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
