@@ -9,15 +9,17 @@ into many parts, most parts hold the same shingles in both sets:
 * Each set emits the contents of ``d + 1 + t`` of its parts, where ``d`` bounds the
   differences to any linked set. By the pigeonhole principle linked sets then share
   ``t + 1`` emitted parts or more.
-* Parts with the rarest shingles come first, so common passages rarely emit a part.
-  The order only affects speed. Shingles of 0.1% of a batch's documents count as common;
-  the list is bounded by the mean set size, not by the number of documents.
+* Parts with the rarest shingles come first, so shared passages rarely emit a part. How
+  rare a shingle is comes from a table of counts by hash, whose size is fixed. The order
+  only affects speed. Shingles of 0.1% of a batch's documents count as common; the list
+  is bounded by the mean set size, not by the number of documents.
 * Sets that must emit common parts (mostly boilerplate, or members of a large family of
   near copies) are compared with each other in blocks of bounded size instead.
 
 Families of near copies are joined first: sets that share one of their least shingle
-hashes are compared with one set of those that share it. This takes a few comparisons a
-set, however large the family. The signatures then only have to find links between sets
+hashes are compared with one set of those that share it, the one that meets most others
+(in a family of edited copies, the original). This takes a few comparisons a set, however
+large the family. The signatures then only have to find links between sets
 that are not joined yet, so no family is compared pair by pair.
 
 Equal sets are one class throughout. Candidates are verified on their whole texts, and
@@ -26,6 +28,7 @@ the links are joined into components.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,9 +45,13 @@ SHINGLE = 5
 COMMON = 0.001
 #: Sets per block of the comparison among boilerplate-like sets, and shingles in it.
 BLOCK_SETS, BLOCK_SHINGLES = 4000, 4_000_000
-SHINGLES_PER_BUCKET = 2_000_000
+#: Shingles behind one bucket of signatures, which a task holds in about 300 MB. A pair is
+#: listed once per bucket in which it meets, so larger buckets list fewer.
+SHINGLES_PER_BUCKET = 8_000_000
 #: Least shingle hashes of a set by which its family is looked for.
-HEADS = 8
+HEADS = 16
+#: Cells of the table of shingle counts (a power of two), and cells in one of its rows.
+CELLS, CELLS_PER_ROW = 1 << 22, 1 << 16
 _PART = 8  # bits of a shingle hash that do not choose its part
 
 
@@ -58,12 +65,19 @@ def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, offsets, spans.mix(total[offsets[1:]] - total[offsets[:-1]] + sizes).view(np.int64)
 
 
-_DESCRIBED = ["doc_id", "text_key", "n", "set", "heads", "seen"]
+_DESCRIBED = ["doc_id", "text_key", "n", "set", "heads", "seen", "cells"]
+
+
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return (shingles * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) & (CELLS - 1)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of three kinds: the set of each text, frequent shingles, and shingle counts by cell."""
+    counts = np.zeros(CELLS, np.uint32)
     for batch in spans.slices(batches, "text"):
         values, offsets, keys = _sets(batch.column("text"))
+        counts += np.bincount(_cell(values), minlength=CELLS).astype(np.uint32)
         n, sizes = batch.num_rows, np.diff(offsets)
         heads = np.minimum(sizes, HEADS)
         bounds = np.concatenate(([0], np.cumsum(heads)))
@@ -71,14 +85,32 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes), pa.array(keys),
              pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values[at].view(np.int64))),
-             pa.nulls(n, pa.int64())], _DESCRIBED)
+             pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], _DESCRIBED)
         common, seen = np.unique(values, return_counts=True)
         often = seen >= max(4, COMMON / 2 * n)
         none = pa.nulls(int(often.sum()), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [none, none, none, pa.array(common[often].view(np.int64)),
              pa.nulls(len(none), pa.list_(pa.int64())),
-             pa.array(seen[often])], _DESCRIBED)
+             pa.array(seen[often]), pa.nulls(len(none), pa.binary())], _DESCRIBED)
+    rows = [(i, x) for i, x in enumerate(counts.reshape(-1, CELLS_PER_ROW)) if x.any()]
+    none = pa.nulls(len(rows), pa.int64())
+    yield pa.RecordBatch.from_arrays(
+        [none, none, none, pa.array([i for i, _ in rows], pa.int64()), pa.nulls(len(rows), pa.list_(pa.int64())),
+         none, pa.array([zlib.compress(x.tobytes(), 1) for _, x in rows], pa.binary())], _DESCRIBED)
+
+
+def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the rows of equal number (``set``) of a partition, one at a time."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row, cells in zip(batch.column("set").to_pylist(), batch.column("cells"), strict=True):
+            more = np.frombuffer(zlib.decompress(cells.as_py()), np.uint32)
+            total[row] = total.get(row, 0) + more.astype(np.int64)
+    # On a logarithmic scale two bytes hold any count.
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(total), pa.int64()), pa.array(
+            [(1024 * np.log2(1 + x)).astype("<u2").tobytes() for x in total.values()], pa.binary())], ["set", "cells"])
 
 
 def _allowed(a, b):
@@ -96,7 +128,7 @@ def _bands(n: int) -> list[int]:
     return [band, band + 1] if 4 * n >= 3 * 4 ** (band + 1) else [band]
 
 
-def _parts(values: np.ndarray, band: int, common: np.ndarray, seen: np.ndarray,
+def _parts(values: np.ndarray, band: int, common: np.ndarray, seen: np.ndarray, counts: np.ndarray,
            ) -> tuple[np.ndarray, np.ndarray]:
     """Signature of every part that holds shingles, rarest first, and how common it is."""
     part = (values >> np.uint64(_PART)) % np.uint64(max(4096, 4 ** (band + 1)))
@@ -108,7 +140,8 @@ def _parts(values: np.ndarray, band: int, common: np.ndarray, seen: np.ndarray,
         at = np.minimum(np.searchsorted(common, values), len(common) - 1)
         often = np.where(common[at] == values, seen[at], 0)
     often = np.minimum.reduceat(often[order], first)
-    order = np.lexsort((content, often))
+    count = np.minimum.reduceat(counts[_cell(values[order])], first)
+    order = np.lexsort((content, count, often))
     return content[order], often[order]
 
 
@@ -119,8 +152,8 @@ class _Signatures:
     SET = np.dtype([("set", "<i8"), ("family", "<i8"), ("n", "<i8"), ("common", "<i4"), ("rows", "<i4")])
     SCHEMA = "bucket long, sets binary, signatures binary, ranks binary"
 
-    def __init__(self, buckets: int, common: np.ndarray, seen: np.ndarray) -> None:
-        self.buckets, self.common, self.seen = buckets, common, seen
+    def __init__(self, buckets: int, common: np.ndarray, seen: np.ndarray, counts: np.ndarray) -> None:
+        self.buckets, self.common, self.seen, self.counts = buckets, common, seen, counts
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "text", 16 << 20):
@@ -136,7 +169,7 @@ class _Signatures:
                 n = len(mine)
                 most = _allowed(n, 4 * n // 3) + 1 + _spare(n)
                 for band in _bands(n):
-                    content, often = _parts(mine, band, self.common, self.seen)
+                    content, often = _parts(mine, band, self.common, self.seen, self.counts)
                     rare = content[:most][often[:most] == 0]
                     sets["common"][i] = max(sets["common"][i], most - len(rare))
                     found.append(rare)
@@ -310,16 +343,17 @@ def similar_components(docs: DataFrame) -> DataFrame:
     folder = new_workspace(spark, "ngram-join")
     docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .withColumn("text_key", F.xxhash64("text")))
-    (docs.mapInArrow(_describe, "doc_id long, text_key long, n long, set long, heads array<long>, seen long")
+    (docs.mapInArrow(_describe, "doc_id long, text_key long, n long, set long, heads array<long>, seen long, cells binary")
      .write.parquet(f"{folder}/sets"))
     described = spark.read.parquet(f"{folder}/sets")
-    members = described.where("seen is null").drop("seen")
+    members = described.where("n is not null").drop("seen", "cells")
     total = members.agg(F.count("n").alias("rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
     (described.where("seen is not null").groupBy("set").agg(F.sum("seen").alias("seen"))
      .where(F.col("seen") >= max(4, COMMON * total.rows)).write.parquet(f"{folder}/common"))
     common = spark.read.parquet(f"{folder}/common")
 
-    _family_pairs(members, common).write.parquet(f"{folder}/family-pairs")
+    _heads(members, common).write.parquet(f"{folder}/heads")
+    _family_pairs(spark.read.parquet(f"{folder}/heads")).write.parquet(f"{folder}/family-pairs")
     close = _verified(docs, members, spark.read.parquet(f"{folder}/family-pairs"), f"{folder}/family")
     families = connected_components(close)
     family_of = (members.join(families.withColumnRenamed("node", "set"), "set")
@@ -330,7 +364,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     shingles = found["set"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     emit = _Signatures(1 + total.shingles // SHINGLES_PER_BUCKET, shingles[order],
-                       found["seen"].to_numpy()[order])
+                       found["seen"].to_numpy()[order], _counts(described))
     (docs.join(spark.read.parquet(f"{folder}/family-of"), "text_key", "left").select("text", "family")
      .mapInArrow(emit, emit.SCHEMA).groupBy("bucket")
      .applyInArrow(_meet, "a long, b long, need long, shared long").write.parquet(f"{folder}/met"))
@@ -347,15 +381,35 @@ def similar_components(docs: DataFrame) -> DataFrame:
     return _label(members, connected_components(links))
 
 
-def _family_pairs(members: DataFrame, common: DataFrame) -> DataFrame:
-    """Each set with the least set of those that share one of its least hashes (``a``, ``b``).
+def _counts(described: DataFrame) -> np.ndarray:
+    """The table of shingle counts over all documents, on a logarithmic scale."""
+    table = np.zeros((CELLS // CELLS_PER_ROW, CELLS_PER_ROW), np.uint16)
+    rows = (described.where("cells is not null").select("set", "cells").repartition("set")
+            .mapInArrow(_add_cells, "set long, cells binary"))
+    for row in rows.collect():
+        table[row["set"]] = np.frombuffer(row.cells, "<u2")
+    return table.reshape(-1)
+
+
+def _heads(members: DataFrame, common: DataFrame) -> DataFrame:
+    """Least hashes that several sets share (``head``, ``met``: how many), with each ``set``, its ``n`` and ``copies``.
 
-    Common shingles tell no families apart. The least set is a minimum per hash, so no
-    group of sets is held in memory.
+    Common shingles tell no families apart and are left out.
     """
-    heads = (members.select("set", "n", F.explode("heads").alias("head")).distinct()
+    heads = (members.select("set", "n", F.explode("heads").alias("head"))
+             .groupBy("set", "n", "head").agg(F.count("n").alias("copies"))
              .join(common.select(F.col("set").alias("head")), "head", "left_anti"))
-    hubs = heads.groupBy("head").agg(F.min(F.struct("set", "n")).alias("hub"))
+    return heads.join(heads.groupBy("head").agg(F.count("set").alias("met")).where("met > 1"), "head")
+
+
+def _family_pairs(heads: DataFrame) -> DataFrame:
+    """Each set with the set that meets most others, of those that share a hash (``a``, ``b``).
+
+    Of equal ones, the set with most copies is taken. It is a maximum per hash, so no group
+    of sets is held in memory.
+    """
+    heads = heads.join(heads.groupBy("set").agg(F.sum("met").alias("score")), "set")
+    hubs = heads.groupBy("head").agg(F.max(F.struct("score", "copies", "set", "n")).alias("hub"))
     return (heads.join(hubs, "head").where("set != hub.set and 3 * greatest(n, hub.n) <= 4 * least(n, hub.n)")
             .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
 
