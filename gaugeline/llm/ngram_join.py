@@ -301,9 +301,10 @@ class _Block:
 def _dense_links(dense: DataFrame, folder: str) -> DataFrame:
     """Links among the sets that emit common parts (``set``, ``shingles``).
 
-    Blocks of them are compared with all of them. Members of the largest component found
-    so far need no block of their own: every other set meets them in its own block. A
-    large family of near copies so takes a block or two.
+    Blocks of them are compared with all of them, until all sets without a block lie in
+    one component: they are joined already, and every other set met them in its own block.
+    A large family of near copies so takes a block or two. Sets passed over as members of
+    the largest component get a block after all if another one outgrows it.
     """
     spark = dense.sparkSession
     sizes = dense.select("set", (F.octet_length("shingles") / 8).alias("n"))
@@ -311,7 +312,9 @@ def _dense_links(dense: DataFrame, folder: str) -> DataFrame:
     while picked := todo.orderBy("set").limit(BLOCK_SETS).collect():
         total = np.cumsum([row.n for row in picked])
         last = picked[max(0, int(np.searchsorted(total, BLOCK_SHINGLES, "right")) - 1)]["set"]
-        block = dense.join(todo.where(F.col("set") <= last).select("set"), "set", "left_semi").toArrow()
+        (dense.join(todo.where(F.col("set") <= last).select("set"), "set", "left_semi")
+         .write.parquet(f"{folder}/block-{done}"))
+        block = spark.read.parquet(f"{folder}/block-{done}").toArrow()
         sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
         lengths, values = np.array([len(x) for x in sets]), np.concatenate(sets)
         order = np.argsort(values, kind="stable")
@@ -320,7 +323,8 @@ def _dense_links(dense: DataFrame, folder: str) -> DataFrame:
         dense.mapInArrow(compare, "a long, b long").write.parquet(f"{folder}/dense-{done}")
         done += 1
         links = spark.read.parquet(*(f"{folder}/dense-{i}" for i in range(done)))
-        todo = sizes.where(F.col("set") > last)
+        blocked = spark.read.parquet(*(f"{folder}/block-{i}" for i in range(done))).select("set")
+        todo = sizes.join(blocked, "set", "left_anti")
         if todo.isEmpty():
             break
         labels = connected_components(links)

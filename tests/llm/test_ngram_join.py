@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from gaugeline.llm import ngram_join
+from gaugeline.operators.graph import connected_components
 
 
 def brute_force(rows):
@@ -69,6 +71,17 @@ def test_equals_all_pairs_in_small_blocks(spark, monkeypatch):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_bridged_families_in_small_blocks(spark, monkeypatch, tmp_path):
+    # Runs of 100 numbers, linked if they start at most 14 apart. Sets 1 to 3 are the largest
+    # family until 4 to 9 are found; only the link of 3 and 9 joins the two.
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 2)
+    starts = [0, 1, 14, 42, 41, 43, 44, 45, 28]
+    rows = [(i, np.arange(s, s + 100, dtype=np.uint64).tobytes()) for i, s in enumerate(starts, 1)]
+    dense = spark.createDataFrame(rows, "set long, shingles binary")
+    labels = connected_components(ngram_join._dense_links(dense, str(tmp_path))).collect()
+    assert {r.node: r.label for r in labels} == dict.fromkeys(range(1, 10), 1)
+
+
 def test_odd_rows(spark):
     assert found(spark, []) == []
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "A B C D E F")]
