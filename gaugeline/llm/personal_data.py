@@ -106,6 +106,9 @@ _DISGUISED = re.compile(
     rf"|(?:\s+at\s+|@)[A-Za-z0-9-]++(?:(?:\.|\s+dot\s+)[A-Za-z0-9-]++)*?\s+dot\s+(?:{_ENDS})(?![A-Za-z0-9-]))",
     re.IGNORECASE)
 
+#: Without this or a "dot", no address is disguised.
+_AT = re.compile(r"[\[({<]\s*at\s*[\])}>]", re.IGNORECASE)
+
 
 class Rewritten:
     """A text after replacements, with the source range of each piece."""
@@ -176,12 +179,12 @@ def disguised(text: str) -> list[Span]:
         if edits := [(m.start(), m.end(), new(m)) for m in pattern.finditer(out.text)]:
             out.replace(edits)
             lower = out.text.lower()
-    if "dot" in lower or "at]" in lower or "at)" in lower or "at}" in lower or "at>" in lower or "at " in lower and "@" in lower:
+    if "dot" in lower or _AT.search(out.text):
         edits = [(m.start(), m.end(), "." if (m[1] or m[2]).lower() == "dot" else "@")
                  for found in _DISGUISED.finditer(out.text) for m in _AT_DOT.finditer(out.text, *found.span())]
         if edits:
             out.replace(edits)
-    if len(out.pieces) == 1:
+    if all(same for *_, same in out.pieces):
         return []
     return [(kind, *out.source(start, end)) for kind, start, end in plain(out.text) if out.rewritten(start, end)]
 
