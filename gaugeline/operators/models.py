@@ -82,12 +82,19 @@ def daily_trend_forecast(series: DataFrame, value: str,
 
 def hourly_profiles(series: DataFrame, measures: list[str], key: str = "container_id",
                     ts: str = "timestamp") -> DataFrame:
-    """One row per key: mean of each measure per hour of day, 24 x len(measures)."""
+    """One row per key: mean of each measure per hour of day, 24 x len(measures).
+
+    An hour without values takes the mean of the nearest earlier hour that has some,
+    around midnight if need be.
+    """
     hourly = series.groupBy(key, F.hour(ts).alias("_h")).agg(
         *[F.avg(m).alias(m) for m in measures])
+    # Two aggregates at least, so that the pivot names each column by hour and measure.
     wide = hourly.groupBy(key).pivot("_h", list(range(24))).agg(
-        *[F.first(m).alias(m) for m in measures])
-    return wide
+        *[F.first(m).alias(m) for m in measures], F.count("_h").alias("_n"))
+    return wide.select(key, *[
+        F.coalesce(*[f"{(h - back) % 24}_{m}" for back in range(24)]).alias(f"{h}_{m}")
+        for h in range(24) for m in measures])
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, key: str = "container_id",

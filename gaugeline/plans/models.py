@@ -55,9 +55,8 @@ def flow_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Cluster meters by their hour-of-day pressure and flow profiles."""
+    """Cluster meters by their hour-of-day pressure and flow profiles over all readings."""
     src = MeterSources.from_root(spark, root)
-    span = spans.Span.after_checkpoint(checkpoint(spark, root))
-    filled = S.forward_fill(spans.dense(src.dimension, src.point_map, src.readings, span,
-                                        broadcast=src.broadcast))
-    return models.cluster_profiles(models.hourly_profiles(filled, PROFILE_MEASURES), k)
+    values = S.wide_values(R.below_cutoff(R.slice_average(src.readings)), src.point_map)
+    series = src.dimension.select(S.KEY).join(values, S.KEY, "left")
+    return models.cluster_profiles(models.hourly_profiles(series, PROFILE_MEASURES), k)

@@ -51,6 +51,23 @@ def test_clusters_separate_two_profiles(spark):
     assert c[0] != c[9]
 
 
+def test_profiles_use_readings_of_any_time(spark, sf001, tmp_path):
+    # Made-up history: all readings lie a year before the loaded span.
+    for name in ("meters", "wells", "load_audit"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    (spark.read.parquet(f"{sf001}/readings.parquet")
+     .withColumn("capture_date", F.expr("capture_date - interval 364 days"))
+     .write.parquet(str(tmp_path / "readings.parquet")))
+    assert PM.meter_profile_clusters(spark, str(tmp_path)).select("cluster").distinct().count() > 1
+
+
+def test_hours_without_values_take_the_hour_before(spark):
+    rows = [(1, dt.datetime(2025, 3, 1, 5), 2.0), (1, dt.datetime(2025, 3, 9, 20), 4.0), (2, None, None)]
+    df = spark.createDataFrame(rows, "container_id long, timestamp timestamp_ntz, p double")
+    got = {r[0]: r[1:] for r in models.hourly_profiles(df, ["p"]).collect()}
+    assert got == {1: (4.0,) * 5 + (2.0,) * 15 + (4.0,) * 4, 2: (None,) * 24}
+
+
 def test_model_jobs_run_on_tables(spark, sf001):
     assert PM.reading_anomaly_model(spark, sf001).where(F.col("reason") == "spike").count() > 0
     fc = PM.flow_forecast(spark, sf001)
