@@ -129,7 +129,7 @@ def rolling_min_periods(spark: SparkSession, root: str) -> DataFrame:
     """A 16-row flow-rate mean reported only with 12 or more values."""
     return _calc_job(spark, root, [
         C.Rolling("fr_4h_mean", "flow_rate", 16, "mean", min_periods=12),
-        C.Rolling("fr_4h_count", "flow_rate", 16, "count")])
+        C.Rolling("fr_4h_count", "flow_rate", 16, "count", min_periods=0)])
 
 
 ROLLING_MIN_PERIODS_SQL = f"""
@@ -144,7 +144,7 @@ FROM series_target
 def rolling_reducers(spark: SparkSession, root: str) -> DataFrame:
     """Sum, min, max, count, variance and median over a 16-row frame."""
     return _calc_job(spark, root, [
-        C.Rolling(f"sp_{r}", "static_pressure", 16, r)
+        C.Rolling(f"sp_{r}", "static_pressure", 16, r, min_periods=0 if r == "count" else 1)
         for r in ("sum", "min", "max", "count", "var", "median")])
 
 

@@ -95,38 +95,39 @@ def _message(value, partition, offset, minute):
 
 @pytest.fixture(scope="module")
 def click_root(spark):
-    # Three made-up clicks from three users, plus the dirty cases: a later
-    # version of k-103, eight fields, ten fields, an empty field, a quoted
-    # comma that still splits, a null payload, a landed copy and a bad byte.
-    msgs = [_message("k-101,visitor-1,2025-02-01T00:01:00Z,/page/1,C1,town-1,Vela 1,Tin-1,phone-1", 0, 1, 1),
-            _message("k-102,visitor-2,2025-02-01T00:02:00Z,/page/2,C2,town-2,Vela 2,Tin-2,phone-2", 0, 2, 2),
-            _message("k-103,visitor-3,2025-02-01T00:03:00Z,/page/9,C9,town-3,Vela 1,Tin-3,phone-1", 1, 1, 3),
-            _message("k-103,visitor-3,2025-02-01T00:03:00Z,/page/1,C1,town-3,Vela 1,Tin-3,phone-1", 0, 3, 4),
-            _message("k-104,visitor-4,t,/page/4,C4,town-4,Vela 4,Tin-4", 0, 4, 5),
-            _message("k-105,visitor-5,t,/page/5,C5,town-5,Vela 5,Tin-5,phone-5,extra", 1, 2, 6),
-            _message("k-106,visitor-6,t,/page/6,,town-6,Vela 6,Tin-6,phone-6", 1, 3, 7),
-            _message('k-107,visitor-7,t,/page/7,C7,town-7,"Edge, Legacy",Tin-7,phone-7', 1, 4, 8),
-            _message(None, 1, 5, 9),
-            _message(None, 1, 5, 9)]
-    bad = list(msgs[0])
-    bad[1], bad[4] = b"\xff\xfek-108,u,t,/page/8,c8,x,b,o,d", 9
-    msgs.append(tuple(bad))
-    store = [("k-100", ("visitor-0", None, "/page/0"), None, ("b", "o", "d"))]
-    dwell = [("k-101", 10.0), ("k-101", 10.0), ("k-102", None)]
+    # Made-up messages. Two visitors read the lamp page in Sweden, one of them without a
+    # dwell time. The third click first lands on the help page and is corrected later, on
+    # another partition. The rest is dirt: too few fields, a tenth field, an empty country,
+    # a quoted comma, a null payload that landed twice, and bytes that are not UTF-8.
+    msgs = [_message("lamp-a,rosa,2025-02-01T00:01:00Z,/lamps,SE,Umeå,Otter 5,Pine,tablet", 2, 10, 1),
+            _message("lamp-b,igor,2025-02-01T00:02:00Z,/lamps,SE,Lund,Heron 2,Moss,desktop", 0, 20, 2),
+            _message("moved,rosa,2025-02-01T00:03:00Z,/help,PT,Porto,Otter 5,Pine,watch", 2, 11, 3),
+            _message("moved,rosa,2025-02-01T00:03:00Z,/search,PT,Braga,Otter 5,Pine,watch", 0, 21, 4),
+            _message("short,mei,x,/cart,FI,Oulu,Heron 2,Moss", 0, 22, 5),
+            _message("long,mei,x,/cart,FI,Oulu,Heron 2,Moss,phone,more", 2, 12, 6),
+            _message("blank,mei,x,/cart,,Oulu,Heron 2,Moss,phone", 2, 13, 7),
+            _message('quoted,mei,x,/cart,FI,Oulu,"Edge, Legacy",Moss,phone', 2, 14, 8),
+            _message(None, 2, 15, 9),
+            _message(None, 2, 15, 9)]
+    broken = list(_message("?,sam,x,/about,IE,Cork,Heron 2,Moss,phone", 0, 23, 10))
+    broken[1] = b"\xff" + broken[1]
+    msgs.append(tuple(broken))
+    store = [("old", ("igor", None, "/terms"), None, ("Heron 1", "Moss", "desktop"))]
+    dwell = [("lamp-a", 12.5), ("lamp-a", 12.5), ("lamp-b", None), ("moved", 4.0)]
     return write_tables(spark, {"click_messages": msgs, "click_store": store,
                                 "dwell_times": dwell})
 
 
 def test_decode_and_reject_cases(spark, click_root):
     dec = {r["click_id"]: r for r in P.click_decode(spark, click_root).collect()}
-    assert set(dec) == {"k-101", "k-102", "k-103", "k-105", "k-106", "k-107", "��k-108"}
-    assert dec["k-105"]["device"] == "phone-5"
-    assert dec["k-106"]["country"] == ""
-    assert (dec["k-107"]["browser"], dec["k-107"]["os"], dec["k-107"]["device"]) == \
-        ('"Edge', ' Legacy"', "Tin-7")
+    assert set(dec) == {"lamp-a", "lamp-b", "moved", "long", "blank", "quoted", "\ufffd?"}
+    assert dec["long"]["device"] == "phone"
+    assert dec["blank"]["country"] == ""
+    assert (dec["quoted"]["browser"], dec["quoted"]["os"], dec["quoted"]["device"]) == \
+        ('"Edge', ' Legacy"', "Moss")
     rej = {(r["partition"], r["offset"]): (r["reason"], r["field_count"])
            for r in P.click_rejects(spark, click_root).collect()}
-    assert rej == {(0, 4): ("too_few_fields", 8), (1, 5): ("null_payload", None)}
+    assert rej == {(0, 22): ("too_few_fields", 8), (2, 15): ("null_payload", None)}
 
 
 def test_latest_version_wins_in_the_rollup(spark, click_root):
@@ -134,14 +135,15 @@ def test_latest_version_wins_in_the_rollup(spark, click_root):
     from gaugeline.sources.tables import read_table
     final = ck.final_clicks(read_table(spark, click_root, "click_store"),
                             read_table(spark, click_root, "click_messages"))
-    c3 = final.where("click_id = 'k-103'").first()
-    assert (c3["url"], c3["country"]) == ("/page/1", "C1")
+    moved = final.where("click_id = 'moved'").first()
+    assert (moved["url"], moved["country"]) == ("/search", "PT")
     clicks = ck.with_dwell(final, read_table(spark, click_root, "dwell_times"))
-    rows = {(r["url"], r["country"]): r for r in ck.rollup(clicks, ["url", "country"]).collect()}
-    r = rows[("/page/1", "C1")]
-    assert (r["num_clicks"], r["num_unique_users"], r["avg_time_spent"]) == (2, 2, 10.0)
-    assert rows[("/page/2", "C2")]["avg_time_spent"] is None
-    assert rows[("/page/0", None)]["num_clicks"] == 1
+    rows = {(r["url"], r["country"]): (r["num_clicks"], r["num_unique_users"], r["avg_time_spent"])
+            for r in ck.rollup(clicks, ["url", "country"]).collect()}
+    assert ("/help", "PT") not in rows
+    assert rows[("/lamps", "SE")] == (2, 2, 12.5)
+    assert rows[("/search", "PT")] == (1, 1, 4.0)
+    assert rows[("/terms", None)] == (1, 1, None)
 
 
 def test_publish_round_trips_through_decode(spark, click_root):
@@ -151,5 +153,5 @@ def test_publish_round_trips_through_decode(spark, click_root):
                                              "timestamp": F.current_timestamp()}))
     row = back.first()
     assert (row["click_id"], row["user_id"], row["timestamp"], row["country"]) == \
-        ("k-100", "visitor-0", "", "")
-    assert bytes(published.first()["key"]) == b"k-100"
+        ("old", "igor", "", "")
+    assert bytes(published.first()["key"]) == b"old"
