@@ -145,4 +145,4 @@ def learn(rows: np.ndarray, terms: np.ndarray, y: np.ndarray, factors: int = 4,
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` with a ``toxicity`` between 0 and 1 from ``text``; null texts are empty."""
-    return add_columns(docs, model, "toxicity double")
+    return add_columns(docs, model, "toxicity double", 1 << 20)
