@@ -3,8 +3,9 @@
 Ids are predicted from the two ids before (order 2), the one before (order 1) and the most
 frequent one so far (order 0). The predictions are mixed with weights that adapt to their
 success, and a range coder (in its last-in, first-out form) spends few bits on ids that the
-mixture expects. Every block starts afresh, so any block can be read alone. The blocks of a
-segment are coded side by side, one array lane for each.
+mixture expects. All other ids share the rest of the range by their frequency in the segment,
+whose header holds the table. Every block starts afresh, so any block can be read with the
+header alone. The blocks of a segment are coded side by side, one array lane for each.
 
 A segment holds whole documents in order. Segments are rows of a Parquet table, which makes
 writing atomic and works on any storage that Spark reaches.
@@ -25,18 +26,33 @@ from pyspark.sql import functions as F
 from gaugeline.llm import spans
 from gaugeline.llm.numbering import running_total
 from gaugeline.llm.tokens import WordTokenizer
+from gaugeline.session import new_workspace
 
-MAGIC = b"TIDS1\0"
+MAGIC = b"TIDS2\0"
 BLOCK, SEGMENT = 2048, 4 << 20
 _BITS = 20
 _TOTAL, _MIXED = 1 << _BITS, (1 << _BITS) * 15 // 16
 _CONTEXTS = 9  # bits of the place of a context
 
 
+def shares_of(ids: np.ndarray) -> np.ndarray:
+    """Shares of 65,536 for all ids by frequency; each id that occurs has one at least."""
+    counts = np.bincount(ids, minlength=1 << 16)
+    used = np.count_nonzero(counts)
+    shares = counts * ((1 << 16) - used) // max(1, len(ids)) + (counts > 0)
+    shares[counts.argmax()] += (1 << 16) - shares.sum()
+    return shares
+
+
 class Mixture:
-    """Order-0 to order-2 predictions of the next id for many blocks at once."""
+    """Order-0 to order-2 predictions of the next id for many blocks at once.
+
+    ``common`` holds the shares that ids get where no prediction fits.
+    """
 
-    def __init__(self, lanes: int) -> None:
+    def __init__(self, lanes: int, common: np.ndarray) -> None:
+        self.common, self.first = common, np.cumsum(common) - common
+        self.owner = np.repeat(np.arange(1 << 16), common)
         self.lane = np.arange(lanes) << _CONTEXTS
         self.seen = [np.zeros(lanes << _CONTEXTS, np.uint16) for _ in range(2)]
         self.counts = np.zeros(lanes << _CONTEXTS, np.uint16)
@@ -64,7 +80,7 @@ class Mixture:
         """Start and size of the range of each lane's id."""
         a, b, c = self.shares
         second, first, most = self.candidates
-        start, size = a + b + c + ids * self.each, self.each
+        start, size = a + b + c + self.first[ids] * self.each, self.common[ids] * self.each
         start, size = np.where((ids == most) & (c > 0), a + b, start), np.where((ids == most) & (c > 0), c, size)
         start, size = np.where((ids == first) & (b > 0), a, start), np.where((ids == first) & (b > 0), b, size)
         hit = (ids == second) & (a > 0)
@@ -74,7 +90,7 @@ class Mixture:
         """The id whose range holds each lane's value."""
         a, b, c = self.shares
         second, first, most = self.candidates
-        ids = (value - a - b - c) // self.each
+        ids = self.owner[np.clip((value - a - b - c) // self.each, 0, 65535)]
         ids = np.where(value < a + b + c, most, ids)
         ids = np.where(value < a + b, first, ids)
         return np.where(value < a, second, ids)
@@ -100,10 +116,11 @@ class Mixture:
 def encode(ids: np.ndarray) -> bytes:
     """Ids below 65,536 as a segment: a header, an entry for each block, and their codes."""
     lanes = -(-len(ids) // BLOCK)
-    padded = np.zeros(lanes * BLOCK, np.int64)
+    common = shares_of(ids)
+    padded = np.full(lanes * BLOCK, common.argmax())
     padded[: len(ids)] = ids
     steps = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)[: min(len(ids), BLOCK)]
-    model = Mixture(lanes)
+    model = Mixture(lanes, common)
     starts, sizes = np.empty(steps.shape, np.uint32), np.empty(steps.shape, np.uint32)
     for i, now in enumerate(steps):
         model.predict()
@@ -121,7 +138,8 @@ def encode(ids: np.ndarray) -> bytes:
     for half in (state & np.uint64(0xFFFFFFFF), state >> np.uint64(32)):
         words[np.arange(lanes), used] = half
         used += 1
-    out = [MAGIC, struct.pack("<II", len(ids), lanes)]
+    table = zlib.compress(common.astype("<u4").tobytes())
+    out = [MAGIC, struct.pack("<III", len(ids), lanes, len(table)), table]
     codes = [words[i, :n][::-1].tobytes() for i, n in enumerate(used)]
     for i, code in enumerate(codes):
         own = np.asarray(ids[i * BLOCK: (i + 1) * BLOCK])
@@ -133,15 +151,16 @@ def decode(data: bytes) -> np.ndarray:
     """Ids of a segment; raises ``ValueError`` if any block does not match its checksum."""
     if data[: len(MAGIC)] != MAGIC:
         raise ValueError("not a segment of token ids")
-    total, lanes = struct.unpack_from("<II", data, len(MAGIC))
-    head = len(MAGIC) + 8
+    total, lanes, size = struct.unpack_from("<III", data, len(MAGIC))
+    head = len(MAGIC) + 12 + size
+    common = np.frombuffer(zlib.decompress(data[head - size: head]), "<u4").astype(np.int64)
     entries = np.frombuffer(data, "<u4", 2 * lanes, head).reshape(lanes, 2)
     words = np.append(np.frombuffer(data, "<u4", offset=head + 8 * lanes), np.uint32(0)).astype(np.uint64)
     at = np.cumsum(entries[:, 0], dtype=np.int64) - entries[:, 0]
     last = len(words) - 1
     state = words[np.minimum(at, last)] << np.uint64(32) | words[np.minimum(at + 1, last)]
     at += 2
-    model, out = Mixture(lanes), np.empty((min(total, BLOCK), lanes), np.uint16)
+    model, out = Mixture(lanes, common), np.empty((min(total, BLOCK), lanes), np.uint16)
     mask = np.uint64(_TOTAL - 1)
     for row in out:
         model.predict()
@@ -230,6 +249,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies among all ids of token files, from decoding them all."""
-    rows = read_tokens(spark, path).drop("ids")
-    return running_total(rows, "part", "place", "n_tokens", "start").select(
+    folder = new_workspace(spark, "token-index")
+    read_tokens(spark, path).drop("ids").write.parquet(folder)
+    return running_total(spark.read.parquet(folder), "part", "place", "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32")
