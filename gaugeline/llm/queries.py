@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm import (credentials, decontamination, fingerprints, ngram_join, packing,
+from gaugeline.llm import (byte_pairs, credentials, decontamination, fingerprints, ngram_join, packing,
                            personal_data, site_quality, token_files, toxicity, url_rules)
 from gaugeline.llm.columns import held_out
 from gaugeline.llm.tokens import default_tokenizer
@@ -128,3 +128,13 @@ def credential_spans(spark: SparkSession, root: str) -> DataFrame:
     return credentials.find_credentials(docs, finder).select(
         "doc_id", *(_count(k).alias(f"n_{k}") for k in credentials.KINDS[:3]),
         _base_digest().alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each document to byte-pair ids and decode them: number and digests."""
+    ranks = byte_pairs.default_ranks()
+    docs = byte_pairs.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.decode_ids(docs.drop("text"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
