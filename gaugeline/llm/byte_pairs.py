@@ -30,7 +30,7 @@ _WORDS = regex.compile(WORDS)
 #: A place where a word always ends: before white space that follows something else.
 _BORDER = regex.compile(r"\S(?=\s)")
 _PIECE = 1 << 16
-_LONGEST, _MOST = 40, 1 << 19  # letters and number of remembered words
+_LONGEST, _MOST = 40, 1 << 18  # letters and number of remembered words
 
 
 def default_ranks() -> str:
