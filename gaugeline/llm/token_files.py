@@ -29,7 +29,7 @@ from gaugeline.llm.tokens import WordTokenizer
 from gaugeline.session import new_workspace
 
 MAGIC = b"TIDS2\0"
-BLOCK, SEGMENT = 2048, 4 << 20
+BLOCK, SEGMENT = 1024, 4 << 20
 _BITS = 20
 _TOTAL, _MIXED = 1 << _BITS, (1 << _BITS) * 15 // 16
 _CONTEXTS = 9  # bits of the place of a context
