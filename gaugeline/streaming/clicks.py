@@ -94,7 +94,7 @@ def ingest_batch(store: KeyedStore, quarantine: str, hooks: RollupHooks | None =
          .parquet(f"{quarantine}/batch={batch_id}"))
         changes = store_changes(batch).persist()
         staged = hooks.before(store, changes, batch_id) if hooks else None
-        store.upsert(changes, batch_id)
+        store.upsert(changes)
         if hooks:
             hooks.after(store, staged, batch_id)
         changes.unpersist()
@@ -247,7 +247,7 @@ def count_click_windows(spark: SparkSession, messages: DataFrame, workspace: str
     store = KeyedStore(spark, f"{workspace}/windows", ["window_start", "url"], ["_batch"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
+        store.upsert(batch.withColumn("_batch", F.lit(batch_id)))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", f"{workspace}/checkpoint"))

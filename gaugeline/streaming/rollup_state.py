@@ -118,13 +118,13 @@ class RollupState:
                            .alias("time_sum"),
                            add("time_cnt", "d_cnt", F.lit(0)).alias("time_cnt"),
                            b.alias("_last_batch"))
-        self.pairs.upsert(updated, batch_id)
+        self.pairs.upsert(updated)
 
         groups = delta.select(*[F.col(k).alias(f"_r_{k}") for k in GROUP]).distinct()
         buckets = self.pairs.with_bucket(delta.select(*GROUP)).select(BUCKET).distinct()
         in_buckets = self.pairs.read().join(buckets, BUCKET, "left_semi")
         rows = in_buckets.join(groups, _null_safe(in_buckets, groups, GROUP), "left_semi")
-        self.groups.upsert(group_metrics(rows).withColumn("_last_batch", b), batch_id)
+        self.groups.upsert(group_metrics(rows).withColumn("_last_batch", b))
 
     def result(self) -> DataFrame:
         """The current rollup: groups that still have clicks."""
