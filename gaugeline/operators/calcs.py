@@ -126,12 +126,18 @@ def validate(calcs: list[Calc]) -> None:
 
 
 def lookback_rows(calcs: list[Calc]) -> int:
-    """Earlier rows a chain of calculations can reach back to, plus one.
+    """Earlier rows that the longest chain of calculations reaches back to.
 
-    Summing every calculation's reach bounds any chain (a rolling mean of a
-    difference of ...), so seeding this many stored rows reproduces results.
+    A calculation that reads another one's output adds that one's reach to its
+    own: a mean over 48 rows of a difference from the row before needs 48.
     """
-    return sum(c.lookback for c in calcs) + 1
+    reach: dict[str, int] = {}
+    for c in calcs:
+        inputs = [c.lookback + reach.get(c.source, 0)]
+        if isinstance(c, Diff) and c.rate_over:
+            inputs.append(reach.get(c.rate_over, 0))
+        reach[c.target] = max(inputs)
+    return max(reach.values(), default=0)
 
 
 def _expr(calc: Calc, w: Window) -> Column:
