@@ -187,16 +187,26 @@ def apply_calcs(df: DataFrame, calcs: list[Calc]) -> DataFrame:
     return df
 
 
-#: The six derived columns of the stored meter series, in evaluation order:
-#: elapsed minutes, production rate from the daily flow counter, and rolling
-#: statistics over 30 minutes (2 rows), 4 hours (16) and 12 hours (48).
-METER_CALCS: list[Calc] = [
-    Elapsed("time_diff_minutes"),
-    Diff("prod_rate", "flow_today", rate_over="time_diff_minutes"),
-    Rolling("diff_pres_30mean", "differential_pressure",
-            Rolling.rows_for(dt.timedelta(minutes=30)), "mean"),
-    Rolling("diff_pres_30std", "differential_pressure",
-            Rolling.rows_for(dt.timedelta(minutes=30)), "std"),
-    Rolling("prod_rate_4h_mean", "prod_rate", Rolling.rows_for(dt.timedelta(hours=4)), "mean"),
-    Rolling("prod_rate_12h_mean", "prod_rate", Rolling.rows_for(dt.timedelta(hours=12)), "mean"),
+#: Rolling statistics of the meter series: column, source, time span, reducer.
+ROLLING_SPANS = [
+    ("diff_pres_30mean", "differential_pressure", dt.timedelta(minutes=30), "mean"),
+    ("diff_pres_30std", "differential_pressure", dt.timedelta(minutes=30), "std"),
+    ("prod_rate_4h_mean", "prod_rate", dt.timedelta(hours=4), "mean"),
+    ("prod_rate_12h_mean", "prod_rate", dt.timedelta(hours=12), "mean"),
 ]
+
+
+def meter_calcs(step: dt.timedelta = SLICE, rolling: list[str] | None = None) -> list[Calc]:
+    """The derived columns of the meter series on slices of length ``step``.
+
+    Elapsed minutes, production rate from the daily flow counter, and the named
+    ``rolling`` statistics (default: all).  A time span shorter than a slice is
+    an error.
+    """
+    return [Elapsed("time_diff_minutes"), Diff("prod_rate", "flow_today", rate_over="time_diff_minutes"),
+            *[Rolling(target, source, Rolling.rows_for(span, step), how)
+              for target, source, span, how in ROLLING_SPANS if rolling is None or target in rolling]]
+
+
+#: The six derived columns of the stored meter series, in evaluation order.
+METER_CALCS: list[Calc] = meter_calcs()

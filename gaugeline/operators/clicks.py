@@ -38,7 +38,7 @@ def apply_latest(store_flat: DataFrame, latest: DataFrame) -> DataFrame:
 
 def final_clicks(store: DataFrame, messages: DataFrame) -> DataFrame:
     """Flat clicks of the store after ingesting every valid message."""
-    latest = msg.latest_per_click(msg.decode(msg.dedup_messages(messages)))
+    latest = msg.latest_per_click(msg.decode(messages))
     return apply_latest(flatten_store(store), latest)
 
 
@@ -200,3 +200,40 @@ def sessionize(clicks: DataFrame, user: str, ts: str, gap_seconds: int,
     c = c.join(carried, [user, "_chunk"])
     return (c.withColumn("session_start", F.coalesce("_chunk_start", "_carry"))
             .drop("_chunk", "_prev", "_prev_last", "_start", "_chunk_start", "_carry"))
+
+
+def transitions(clicks: DataFrame, session: list[str], order: list[str], page: str) -> DataFrame:
+    """Each click's step to the next one of its session, and each session's entry step.
+
+    Returns the ``session`` columns, ``from_<page>`` and ``to_<page>``; a session enters
+    from null and leaves to null.  ``order`` begins with a timestamp.  Clicks are ordered
+    within hours of a session; an hour's last click is followed by the first one of the
+    next hour with clicks, so a visitor who never stops is spread over many tasks.
+    """
+    c = clicks.withColumn("_hour", F.date_trunc("hour", order[0]))
+    within = Window.partitionBy(*session, "_hour").orderBy(*order)
+    hours = Window.partitionBy(*session).orderBy("_hour")
+    first = (c.groupBy(*session, "_hour").agg(F.min(F.struct(*order, page))[page].alias("_first"))
+             .withColumns({"_then": F.lead("_first").over(hours), "_entry": F.lag("_first").over(hours).isNull()}))
+    c = c.withColumns({"_next": F.lead(page).over(within), "_place": F.row_number().over(within)})
+    c = c.join(first, [*session, "_hour"])
+    leave = F.struct(F.col(page).alias("a"), F.coalesce("_next", "_then").alias("b"))
+    enter = F.struct(F.lit(None).cast("string").alias("a"), F.col(page).alias("b"))
+    steps = F.when(F.col("_entry") & (F.col("_place") == 1), F.array(enter, leave)).otherwise(F.array(leave))
+    return c.select(*session, F.explode(steps).alias("_s")).select(
+        *session, F.col("_s.a").alias(f"from_{page}"), F.col("_s.b").alias(f"to_{page}"))
+
+
+def retention(clicks: DataFrame, user: str, ts: str) -> DataFrame:
+    """Weekly cohorts: users by the Monday of their first click, and those back in later weeks.
+
+    A user's clicks shrink to a set of weeks, one element a week, so neither a
+    busy user nor a self-join costs anything.
+    """
+    weeks = clicks.groupBy(user).agg(F.collect_set(F.to_date(F.date_trunc("week", ts))).alias("_weeks"))
+    weeks = weeks.withColumn("cohort_week", F.array_min("_weeks"))
+    number = (F.date_diff(F.col("_week"), F.col("cohort_week")) / 7).cast("long")
+    active = (weeks.select("cohort_week", F.explode("_weeks").alias("_week"))
+              .groupBy("cohort_week", number.alias("week_number")).agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max(F.when(F.col("week_number") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "week_number", size.alias("cohort_users"), "active_users")

@@ -37,6 +37,21 @@ def meter_dimension(meters: DataFrame, wells: DataFrame) -> DataFrame:
         *[F.col(f"w.{c}").alias(c) for c in WELL_MEASURES])
 
 
+def restore_ids(table: DataFrame, *columns: str) -> DataFrame:
+    """Turn ids that arrive as floating-point numbers back into integers; NaN is null.
+
+    Raises an error for a number that is not whole, or too large for a double to hold
+    exactly (beyond 2^53).
+    """
+    def restored(name: str):
+        value = F.col(name)
+        exact = (value == F.floor(value)) & (F.abs(value) <= 2.0 ** 53)
+        message = F.concat(F.lit(f"{name} holds no exact id: "), value.cast("string"))
+        return (F.when(value.isNull() | F.isnan(value), F.lit(None).cast("long"))
+                .when(exact, value.cast("long")).otherwise(F.raise_error(message).cast("long")))
+    return table.withColumns({name: restored(name) for name in columns})
+
+
 def point_map(dimension: DataFrame) -> DataFrame:
     """One row per meter and measure: (container_id, operation, point_id).
 

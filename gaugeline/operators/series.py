@@ -95,6 +95,11 @@ def densify(meter_keys: DataFrame, resolved: DataFrame, first: dt.datetime,
         rows = (rows.withColumn("_seed", F.lit(False))
                 .unionByName(seeds.withColumns({"_slot": F.lit(True), "_seed": F.lit(True)}),
                              allowMissingColumns=True))
+    return onto_slots(rows)
+
+
+def onto_slots(rows: DataFrame) -> DataFrame:
+    """Grid rows (marked ``_slot``) with the values of all rows of their meter and time."""
     peers = meter_window().rangeBetween(Window.currentRow, Window.currentRow)
     rows = rows.withColumns({m: F.max(m).over(peers) for m in MEASURES})
     return rows.where(F.col("_slot")).drop("_slot")

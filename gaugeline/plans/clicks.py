@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions import payload
 from gaugeline.operators import clicks as ck
 from gaugeline.operators import messages as msg
 from gaugeline.operators.sketches import heavy_hitters
@@ -35,6 +36,11 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
     return msg.decode(_messages(spark, root))
 
 
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid message of each click; landed copies cannot change a maximum."""
+    return msg.latest_per_click(msg.decode(read_table(spark, root, "click_messages")))
+
+
 def _final_clicks(spark: SparkSession, root: str) -> DataFrame:
     return ck.final_clicks(read_table(spark, root, "click_store"),
                            read_table(spark, root, "click_messages"))
@@ -133,7 +139,7 @@ FROM d
 
 def click_latest(spark: SparkSession, root: str) -> DataFrame:
     """The latest valid message per click id, as one batch's upsert keeps it."""
-    return msg.latest_per_click(_decoded(spark, root))
+    return _latest(spark, root)
 
 
 CLICK_LATEST_SQL = _LATEST_SQL + """
@@ -177,17 +183,19 @@ def click_event_lag(spark: SparkSession, root: str) -> DataFrame:
     return ck.event_lag(_decoded(spark, root))
 
 
-CLICK_EVENT_LAG_SQL = _VALID_SQL + r""",
-e AS (
-  SELECT date_trunc('hour', broker_time) AS hour, broker_time,
-    CASE
+_EVENT_TIME_SQL = r"""CASE
       WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
         THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%S.%gZ')::TIMESTAMP
       WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
         THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')::TIMESTAMP
       WHEN regexp_full_match("timestamp", '\d+') AND try_cast("timestamp" AS BIGINT) IS NOT NULL
         THEN make_timestamp(try_cast("timestamp" AS BIGINT) * 1000)
-    END AS ev
+    END"""
+
+CLICK_EVENT_LAG_SQL = _VALID_SQL + r""",
+e AS (
+  SELECT date_trunc('hour', broker_time) AS hour, broker_time,
+""" + _EVENT_TIME_SQL + r""" AS ev
   FROM d)
 SELECT hour, count(*) AS messages, count(*) FILTER (WHERE ev IS NULL) AS unparsed,
        count(*) FILTER (WHERE epoch_us(broker_time::TIMESTAMP) - epoch_us(ev) > 3600000000) AS late,
@@ -292,7 +300,7 @@ FROM c GROUP BY url, country
 
 def click_rollup_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily URL-by-country metrics of clicks that arrived on the topic."""
-    latest = msg.latest_per_click(_decoded(spark, root))
+    latest = _latest(spark, root)
     clicks = ck.with_dwell(latest, read_table(spark, root, "dwell_times"))
     return ck.rollup(clicks, [F.to_date("broker_time").alias("day"), "url", "country"])
 
@@ -307,7 +315,7 @@ FROM latest LEFT JOIN dwell USING (click_id) GROUP BY ALL
 
 def click_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and users per URL per hour of arrival of each click's latest message."""
-    latest = msg.latest_per_click(_decoded(spark, root))
+    latest = _latest(spark, root)
     return latest.groupBy(F.date_trunc("hour", "broker_time").alias("hour"), "url").agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
 
@@ -393,8 +401,7 @@ FROM clicks JOIN dwell USING (click_id) WHERE time_spent IS NOT NULL GROUP BY ur
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each user's clicks cut into sessions at gaps over 30 minutes."""
-    latest = msg.latest_per_click(_decoded(spark, root))
-    clicks = latest.where(F.col("user_id") != "").select("user_id", "broker_time", "url")
+    clicks = _latest(spark, root).where(F.col("user_id") != "").select("user_id", "broker_time", "url")
     sessions = ck.sessionize(clicks, "user_id", "broker_time", SESSION_GAP_SECONDS)
     return sessions.groupBy("user_id", "session_start").agg(
         F.max("broker_time").alias("session_end"),
@@ -414,6 +421,47 @@ FROM f GROUP BY user_id, sid
 """
 
 
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often one page follows another within a session, with entry and exit pages."""
+    clicks = _latest(spark, root).where(F.col("user_id") != "").select(
+        "user_id", "broker_time", "partition", "offset", "url")
+    sessions = ck.sessionize(clicks, "user_id", "broker_time", SESSION_GAP_SECONDS)
+    steps = ck.transitions(sessions, ["user_id", "session_start"], ["broker_time", "partition", "offset"], "url")
+    return steps.groupBy("from_url", "to_url").agg(
+        F.count(F.lit(1)).alias("steps"), F.count_distinct("user_id").alias("users"))
+
+
+PAGE_TRANSITIONS_SQL = _LATEST_SQL + """,
+c AS (SELECT *, lag(broker_time) OVER (PARTITION BY user_id ORDER BY broker_time) AS prev
+      FROM latest WHERE user_id <> ''),
+f AS (SELECT *, sum(CASE WHEN prev IS NULL OR broker_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+               OVER (PARTITION BY user_id ORDER BY broker_time) AS sid FROM c),
+n AS (SELECT user_id, url, lag(url) OVER w AS before, lead(url) OVER w AS after
+      FROM f WINDOW w AS (PARTITION BY user_id, sid ORDER BY broker_time, "partition", "offset")),
+steps AS (SELECT user_id, url AS from_url, after AS to_url FROM n
+          UNION ALL SELECT user_id, NULL, url FROM n WHERE before IS NULL)
+SELECT from_url, to_url, count(*) AS steps, count(DISTINCT user_id) AS users FROM steps GROUP BY ALL
+"""
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who first clicked in a week come back in each later week."""
+    clicks = _final_clicks(spark, root).where(F.col("user_id") != "").select(
+        "user_id", payload.event_time(F.col("timestamp")).alias("at"))
+    return ck.retention(clicks.where(F.col("at").isNotNull()), "user_id", "at")
+
+
+USER_RETENTION_SQL = _FINAL_SQL + f""",
+w AS (SELECT DISTINCT user_id, date_trunc('week', ev)::DATE AS week
+      FROM (SELECT user_id, {_EVENT_TIME_SQL} AS ev FROM clicks WHERE user_id <> '') WHERE ev IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS BIGINT) AS week_number, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users
+FROM w JOIN c USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL
+"""
+
+
 def approx_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and HyperLogLog++ distinct users per URL and country."""
     return _final_clicks(spark, root).groupBy("url", "country").agg(

@@ -26,6 +26,8 @@ CASES = [
     (P.city_rollup, P.CITY_ROLLUP_SQL),
     (P.dwell_by_url, P.DWELL_BY_URL_SQL),
     (P.user_sessions, P.USER_SESSIONS_SQL),
+    (P.page_transitions, P.PAGE_TRANSITIONS_SQL),
+    (P.user_retention, P.USER_RETENTION_SQL),
 ]
 
 

@@ -39,3 +39,7 @@ def test_rollup_prunes_columns(spark, sf001):
     plan = _plan(clicks.click_rollup(spark, sf001))
     scan = [l for l in plan.splitlines() if "click_store.parquet" in l][0]
     assert "user_agent_data" not in scan.split("ReadSchema:")[1]
+
+
+def test_latest_click_shuffles_the_topic_once(spark, sf001):
+    assert len(re.findall(r"Exchange ", _plan(clicks.click_latest(spark, sf001)))) == 1

@@ -4,12 +4,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.plans import loads as L
 from gaugeline.plans import meters as M
 from gaugeline.streaming import clicks as SC
 from gaugeline.streaming import readings as SR
 from gaugeline.sources.tables import read_table
+from gaugeline.sources.target import TargetTable
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -86,8 +88,14 @@ def test_meter_stream_with_late_batches_equals_batch_load(spark, sf001):
     seeds = spans.seed_rows(read_table(spark, sf001, "series_target"), span.first,
                             C.lookback_rows(C.METER_CALCS))
     ws = tempfile.mkdtemp(prefix="run-meter-stream-")
-    out = SR.stream_span_series(spark, src, stream, seeds, span, ws)
-    got = out.rows().select(*SERIES_TARGET.fieldNames())
+    target = TargetTable(spark, f"{ws}/target")
+    target.create_from(read_table(spark, sf001, "series_target"))
+    SR.stream_span_series(spark, src, stream, seeds, span, target, ws)
+    # The stored target itself holds the span, next to the rows before it.
+    stored = target.read()
+    assert stored.where(F.col("timestamp") < F.lit(span.first)).count() == read_table(
+        spark, sf001, "series_target").where(F.col("timestamp") < F.lit(span.first)).count()
+    got = stored.where(F.col("timestamp") >= F.lit(span.first)).select(*SERIES_TARGET.fieldNames())
     assert_same_rows(got, L.METER_INCREMENTAL_LOAD_SQL, sf001, rel=1e-7, abs_=0.0100001)
 
 
