@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import payload
 from gaugeline.operators import clicks as ck
 from gaugeline.operators import messages as msg
+from gaugeline.operators import traffic
 from gaugeline.operators.sketches import heavy_hitters
 from gaugeline.schemas import CLICK_FIELDS
 from gaugeline.session import new_workspace
@@ -462,6 +463,23 @@ FROM w JOIN c USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL
 """
 
 
+def automated_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks and users of each URL, with and without users who click like machines.
+
+    Clicks without a user or a readable time cannot be judged and count as people's.
+    """
+    at = payload.event_time(F.col("timestamp"))
+    clicks = _final_clicks(spark, root).select("user_id", "url", at.alias("at"))
+    users = traffic.habits(clicks.where("user_id != '' and at is not null"))
+    machines = traffic.with_automated(users, traffic.usual_habits(users)).where("automated").select(
+        "user_id", F.lit(True).alias("_machine"))
+    person = F.col("_machine").isNull()
+    return clicks.join(machines, "user_id", "left").groupBy("url").agg(
+        F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"),
+        F.count_if(person).alias("clicks_of_people"),
+        F.count_distinct(F.when(person, F.col("user_id"))).alias("people"))
+
+
 def approx_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Clicks and HyperLogLog++ distinct users per URL and country."""
     return _final_clicks(spark, root).groupBy("url", "country").agg(
