@@ -23,7 +23,7 @@ class _Adder:
 
 
 def add_columns(docs: DataFrame, function: Callable[[pa.Array], list[pa.Array]], new: str,
-                most: int = 8 << 20) -> DataFrame:
+                most: int = 2 << 20) -> DataFrame:
     """``docs`` with the columns ``new`` (DDL) that ``function`` makes of its ``text``.
 
     Columns of the same names are replaced; all others stay. ``most`` bounds the bytes of

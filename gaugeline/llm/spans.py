@@ -146,7 +146,7 @@ def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one take about ``most`` bytes."""
     for batch in batches:
         text = batch.column(column)
