@@ -34,6 +34,12 @@ def add_columns(docs: DataFrame, function: Callable[[pa.Array], list[pa.Array]],
     return docs.mapInArrow(_Adder(function, fields.names, most), StructType(docs.schema.fields + fields.fields))
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_2``, ``name_3``, ... that is no column of ``docs``, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(2, len(taken) + 3))) if n.lower() not in taken)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for the fifth of ids that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))

@@ -15,15 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm import spans
-from gaugeline.llm.columns import add_columns
+from gaugeline.llm.columns import add_columns, unused
 from gaugeline.session import new_workspace
 
 WINDOW = 10
 #: Benchmark words that one pass over the documents looks for. Larger benchmarks take more passes.
 WORDS_PER_PASS = 4_000_000
 _HITS = "array<struct<first:long,last:long>>"
-_NAMES = ("found_words", "found_hits", "found_items")
-_COLUMNS = f"found_words long, found_hits {_HITS}, found_items array<string>"
+_FOUND = f"struct<n_words:long,hits:{_HITS},items:array<string>>"
 
 
 class WindowSet:
@@ -86,9 +85,10 @@ class WindowSet:
                 hits[r].append({"first": int(a), "last": int(b)})
             for r, i in zip(rows, places, strict=True):
                 items[r].append(self.ids[i])
-        return [pa.array(np.diff(offsets)),
-                pa.array(hits, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                pa.array(items, pa.list_(pa.string()))]
+        return [pa.StructArray.from_arrays(
+            [pa.array(np.diff(offsets)),
+             pa.array(hits, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+             pa.array(items, pa.list_(pa.string()))], ["n_words", "hits", "items"])]
 
 
 def _roll(words: np.ndarray, size: int) -> np.ndarray:
@@ -113,30 +113,29 @@ def _passes(benchmark: DataFrame) -> Iterator[WindowSet]:
     yield WindowSet(ids, texts)
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, column: str = "found") -> DataFrame:
     """Add to ``docs`` (with a ``text``) the benchmark passages that each row holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. The new column ``found`` has ``n_words``,
+    ``benchmark`` has ``item_id`` and ``text``. The new ``column`` has ``n_words``,
     ``hits`` (ranges of hit words, first and last place, apart and ascending) and ``items``
     (distinct ids, as sorted strings, of the items with a window in the text). Null texts
     have no words; items without words match nothing; items without an id count as hits
-    but are not named. A column ``found`` is replaced; all others stay.
+    but are not named. A column of that name is replaced; all others stay.
     """
-    spark, folder, found = docs.sparkSession, None, docs
+    spark, folder, found, before = docs.sparkSession, None, docs, unused(docs, f"{column}_before")
     for i, windows in enumerate(_passes(benchmark)):
         if i:
             folder = folder or new_workspace(spark, "decontamination")
             found.write.parquet(f"{folder}/{i}")
-            found = spark.read.parquet(f"{folder}/{i}").withColumnRenamed("found", "found_before")
-        found = add_columns(found, windows, _COLUMNS).withColumn("found", F.struct(*_NAMES)).drop(*_NAMES)
+            found = spark.read.parquet(f"{folder}/{i}").withColumnRenamed(column, before)
+        found = add_columns(found, windows, f"{column} {_FOUND}")
         if i:
-            found = found.withColumn("found", F.struct(
-                "found.found_words",
-                _merged(F.concat("found_before.found_hits", "found.found_hits")).alias("found_hits"),
-                F.concat("found_before.found_items", "found.found_items").alias("found_items"))).drop("found_before")
-    return found.withColumn("found", F.struct(
-        F.col("found.found_words").alias("n_words"), F.col("found.found_hits").alias("hits"),
-        F.array_sort(F.array_distinct(F.array_compact("found.found_items"))).alias("items")))
+            found = found.withColumn(column, F.struct(
+                f"{column}.n_words", _merged(F.concat(f"{before}.hits", f"{column}.hits")).alias("hits"),
+                F.concat(f"{before}.items", f"{column}.items").alias("items"))).drop(before)
+    return found.withColumn(column, F.struct(
+        f"{column}.n_words", f"{column}.hits",
+        F.array_sort(F.array_distinct(F.array_compact(f"{column}.items"))).alias("items")))
 
 
 def _merged(hits: Column) -> Column:
@@ -153,5 +152,5 @@ def _merged(hits: Column) -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any benchmark item."""
-    found = find_benchmark(docs, benchmark)
-    return found.where(F.size("found.hits") == 0).drop("found")
+    new = unused(docs, "found")
+    return find_benchmark(docs, benchmark, new).where(F.size(f"{new}.hits") == 0).drop(new)

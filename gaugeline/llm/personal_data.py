@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.columns import add_columns
+from gaugeline.llm.columns import add_columns, unused
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,end:long,base:boolean>>"
@@ -25,7 +25,6 @@ SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
                                 ("end", pa.int64()), ("base", pa.bool_())]))
 Span = tuple[str, int, int]
 
-_LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _NUMBER = re.compile(r"[0-9]++")
@@ -226,5 +225,5 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with all identifiers in ``text`` masked; other columns and nulls stay."""
-    masked = add_columns(docs, _mask_all, "masked_text string")
-    return masked.withColumn("text", F.col("masked_text")).drop("masked_text")
+    new = unused(docs, "masked_text")
+    return add_columns(docs, _mask_all, f"{new} string").withColumn("text", F.col(new)).drop(new)

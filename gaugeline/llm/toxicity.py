@@ -143,6 +143,9 @@ def learn(rows: np.ndarray, terms: np.ndarray, y: np.ndarray, factors: int = 4,
     return FactorizationMachine(bias, kept, weights[0], weights[1:].T)
 
 
-def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """``docs`` with a ``toxicity`` between 0 and 1 from ``text``; null texts are empty."""
-    return add_columns(docs, model, "toxicity double", 1 << 20)
+def score(docs: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a score between 0 and 1 from ``text`` in ``column``; null texts are empty.
+
+    A column of that name is replaced.
+    """
+    return add_columns(docs, model, f"{column} double", 1 << 20)
