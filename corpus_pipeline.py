@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import decontamination, ngram_join, packing, personal_data, toxicity
-from gaugeline.llm.columns import held_out
+from gaugeline.llm.columns import held_out, unused
 from gaugeline.llm.tokens import default_tokenizer
 from gaugeline.session import new_workspace
 from gaugeline.sources.tables import table_path
@@ -20,7 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = spark.read.parquet(table_path(root, "labels")).where(~held_out())
     model = toxicity.fit(docs, labels.select("doc_id", F.col("toxic").alias("label")))
-    return toxicity.score(docs, model).where("toxicity < 0.5").drop("toxicity")
+    new = unused(docs, "toxicity")
+    return toxicity.score(docs, model, new).where(F.col(new) < 0.5).drop(new)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,9 +37,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put placeholders in place of personal data."""
+    """Put placeholders in place of personal data; a null text keeps its ``n_chars``."""
     masked = personal_data.mask_personal_data(docs).select(docs.columns)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    n_chars = F.coalesce(F.length("text"), "n_chars")
+    return masked.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
