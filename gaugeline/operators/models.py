@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.readings import SPIKE_LIMIT
+from gaugeline.session import new_workspace
 
 #: Scale factor that turns a median absolute deviation into a normal sigma.
 MAD_TO_SIGMA = 1.4826
@@ -101,27 +102,33 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, key: str = "container_id",
                      seed: int = 7) -> DataFrame:
     """k-means over standardised profile vectors (MLlib, distributed).
 
-    Hours with no data are filled with 0 before standardisation.
+    A value that a key lacks takes the mean of the others, and a feature of its own tells
+    that it is missing, so "no sensor" is not taken for a measured 0.  ``profiles`` are
+    written once, since fitting reads them many times.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = [c for c in profiles.columns if c != key]
-    filled = profiles.fillna(0.0, subset=feats) if feats else profiles
+    spark, path = profiles.sparkSession, new_workspace(profiles.sparkSession, "profiles")
+    profiles.write.parquet(path)
+    profiles = spark.read.parquet(path)
+    values = [c for c in profiles.columns if c != key]
+    means = profiles.agg(*[F.avg(c).alias(c) for c in values]).first()
+    filled = profiles.select(
+        key, *[F.coalesce(c, F.lit(means[c] or 0.0)).alias(c) for c in values],
+        *[F.col(c).isNull().cast("double").alias(f"no_{c}") for c in values])
+    feats = [c for c in filled.columns if c != key]
     vec = VectorAssembler(inputCols=feats, outputCol="_raw").transform(filled)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True,
                             withStd=True).fit(vec).transform(vec)
     n = scaled.select(key).distinct().count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
-    centers = model.clusterCenters()
-    out = model.transform(scaled)
 
     from pyspark.ml.functions import vector_to_array
-    arr = vector_to_array("features")
-    dist = None
-    for i, center in enumerate(centers):
-        d = F.sqrt(sum((arr[j] - float(c)) ** 2 for j, c in enumerate(center)))
-        dist = F.when(F.col("cluster") == i, d) if dist is None else dist.when(
-            F.col("cluster") == i, d)
-    return out.select(key, F.col("cluster").cast("int"), dist.alias("distance"))
+    # At most k rows.
+    centers = spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, center array<double>")
+    square = F.zip_with(vector_to_array("features"), "center", lambda x, y: (x - y) * (x - y))
+    return (model.transform(scaled).join(F.broadcast(centers), "cluster")
+            .select(key, "cluster", F.sqrt(F.aggregate(square, F.lit(0.0), lambda a, x: a + x)).alias("distance")))

@@ -1,57 +1,24 @@
-"""Mergeable frequency sketches for cheap heavy-hitter reports."""
+"""Frequency sketches for cheap heavy-hitter reports."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _summaries(column: str, counters: int):
-    """mapInPandas body: one Misra-Gries summary per partition.
+def heavy_hitters(df: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Values of a text column with frequency near ``support`` or above, with estimated counts.
 
-    With exact local counts ``c_1 >= c_2 >= ...``, keeping the top ``counters``
-    items with ``c_i - c_(counters+1)`` is the Misra-Gries summary: every
-    estimate undercounts by at most ``n_local / (counters + 1)``.  A last row
-    with ``_total = True`` carries the partition's row count.
+    Every value with at least ``support * N`` rows is returned, none with fewer than
+    ``(support - 2 * error) * N``, and each estimate is off by at most ``error * N``.  Each
+    task keeps one sketch of about ``4 / error`` values, so neither memory nor shuffle grows
+    with the number of distinct values.  Null is a value like any other.
     """
-    def run(batches):
-        counts: pd.Series | None = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            vc = pdf[column].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or n == 0:
-            return
-        counts = counts.sort_values(ascending=False)
-        floor = int(counts.iloc[counters]) if len(counts) > counters else 0
-        top = counts.iloc[:counters] - floor
-        top = top[top > 0]
-        keys = [None if (isinstance(k, float) and pd.isna(k)) else k for k in top.index]
-        yield pd.DataFrame({column: keys, "_est": top.astype("int64").values,
-                            "_total": False})
-        yield pd.DataFrame({column: [None], "_est": [n], "_total": [True]})
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, support: float,
-                  error: float) -> DataFrame:
-    """Items with frequency near ``support`` or above, with estimated counts.
-
-    Every item with at least ``support * N`` rows is returned, none with fewer
-    than ``(support - 2 * error) * N``, and each estimate is below the true count
-    by at most ``error * N``.  Each partition sends ``1 / error`` counters at
-    most, so the shuffle does not grow with the number of distinct items.
-    """
-    counters = int(1 / error)
-    schema = T.StructType([T.StructField(column, df.schema[column].dataType, True),
-                           T.StructField("_est", T.LongType(), False),
-                           T.StructField("_total", T.BooleanType(), False)])
-    parts = df.select(column).mapInPandas(_summaries(column, counters), schema)
-    merged = parts.groupBy("_total", column).agg(F.sum("_est").alias("est"))
-    total = merged.where(F.col("_total")).select(F.sum("est")).scalar()
-    threshold = (support - error) * total
-    return (merged.where(~F.col("_total") & (F.col("est") >= threshold))
-            .select(column, F.col("est").cast("long").alias("est_clicks")))
+    # The sketch passes over nulls, so they are counted beside it.
+    top = f"approx_top_k(`{column}`, {int(2 / support)}, {int(4 / error)})"
+    found = df.agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("n"), F.count_if(F.col(column).isNull()).alias("nulls"))
+    null = F.struct(F.lit(None).cast("string").alias("item"), F.col("nulls").alias("count"))
+    listed = F.filter("top", lambda x: x["item"].isNotNull())
+    return (found.select("n", F.explode(F.concat(listed, F.array(null))).alias("top"))
+            .where((F.col("top.count") > 0) & (F.col("top.count") >= (support - error) * F.col("n")))
+            .select(F.col("top.item").alias(column), F.col("top.count").alias("est_clicks")))

@@ -11,8 +11,8 @@ from gaugeline.operators import calcs as C
 from gaugeline.operators.series import KEY, TS
 from gaugeline.schemas import SERIES_TARGET
 from gaugeline.session import new_workspace
-from gaugeline.sources.tables import read_table
-from gaugeline.sources.target import AuditTable, TargetTable, schema_report
+from gaugeline.sources.tables import read_table, table_path
+from gaugeline.sources.target import AuditTable, add_columns, schema_report, table_over
 
 #: Origin of the hours axis of the pressure trend.
 TREND_ORIGIN = dt.datetime(2025, 1, 1)
@@ -261,20 +261,21 @@ SELECT min("timestamp") AS start_date, max("timestamp") AS end_date FROM series_
 
 
 def target_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    """Stored columns and types against the schema a load writes."""
-    return schema_report(spark, _target_schema(spark, root), SERIES_TARGET)
+    """Stored columns and types against the schema a load writes.
 
+    A target that does not exist yet is created empty.  This report shows every
+    difference; a load itself stops with an error on missing or mismatched columns
+    (:func:`gaugeline.sources.target.check_schema`).
+    """
+    table = table_over(spark, table_path(root, "series_target"), SERIES_TARGET)
+    return schema_report(spark, spark.table(table).schema, SERIES_TARGET)
 
-def _target_schema(spark: SparkSession, root: str):
-    from gaugeline.sources.tables import table_path
-    return spark.read.parquet(table_path(root, "series_target")).schema
 
+def target_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Add ``prod_rate_24h_mean`` to the stored target without rewriting rows.
 
-def target_schema_evolution(spark: SparkSession, root: str,
-                            warehouse: str | None = None) -> DataFrame:
-    """Add ``prod_rate_24h_mean`` to the stored target without rewriting rows."""
-    ws = warehouse or new_workspace(spark, "schema-evolution")
-    table = TargetTable(spark, f"{ws}/series_target")
-    table.create_from(_target(spark, root))
-    table.add_columns({"prod_rate_24h_mean": "decimal(38,2)"})
-    return table.read()
+    The column is added to a table definition over the stored files.
+    """
+    table = table_over(spark, table_path(root, "series_target"))
+    add_columns(spark, table, {"prod_rate_24h_mean": "decimal(38,2)"})
+    return spark.table(table)

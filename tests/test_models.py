@@ -51,6 +51,14 @@ def test_clusters_separate_two_profiles(spark):
     assert c[0] != c[9]
 
 
+def test_a_missing_sensor_is_no_measured_zero(spark):
+    # Made-up profiles: five meters measure 0, five about 10, and five have no sensor.
+    rows = [(m, [0.0, 10.0 + m / 100, None][m // 5]) for m in range(15)]
+    out = models.cluster_profiles(spark.createDataFrame(rows, "container_id long, p double"), k=3)
+    c = [r["cluster"] for r in out.orderBy("container_id").collect()]
+    assert [len({*c[i:i + 5]}) for i in (0, 5, 10)] == [1, 1, 1] and len({*c}) == 3
+
+
 def test_profiles_use_readings_of_any_time(spark, sf001, tmp_path):
     # Made-up history: all readings lie a year before the loaded span.
     for name in ("meters", "wells", "load_audit"):

@@ -5,6 +5,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.operators.sketches import heavy_hitters
 from gaugeline.operators.stats import exact_median
 from gaugeline.plans import clicks as P
 from gaugeline.plans import meters as M
@@ -41,6 +42,16 @@ def test_heavy_hitters_bounds(spark, request, scale):
         assert abs(est - exact[url]) <= 0.001 * n
 
 
+def test_heavy_hitters_among_many_values(spark):
+    # Made-up values: one rare value in each of 50,000 rows, and three common ones, null included.
+    rare = spark.range(50_000).select(F.concat(F.lit("rare"), "id").alias("v"))
+    often = spark.createDataFrame([("a", 3000), (None, 2000), ("b", 100)], "v string, n int")
+    df = rare.union(often.select("v", F.explode(F.sequence(F.lit(1), "n"))).select("v")).repartition(9)
+    got = dict(heavy_hitters(df, "v", 0.01, 0.001).collect())
+    assert got.keys() == {"a", None} and abs(got["a"] - 3000) <= 55 and got[None] == 2000
+    assert heavy_hitters(df.limit(0), "v", 0.01, 0.001).isEmpty()
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_slice_quantiles_rank_error(spark, request, scale):
     root = request.getfixturevalue(scale)

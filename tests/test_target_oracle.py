@@ -37,8 +37,21 @@ def test_schema_check_reports_every_column(spark, sf001):
     assert rows["timestamp"]["actual_type"] == "timestamp_ntz"
 
 
+def test_schema_check_shows_differences_and_creates_a_missing_target(spark, sf001, tmp_path):
+    stored = T._target(spark, sf001).withColumnRenamed("route", "way").withColumn("flow_rate", F.lit(1))
+    stored.limit(5).write.parquet(f"{tmp_path}/a/series_target.parquet")
+    status = {r["column"]: r["status"] for r in T.target_schema_check(spark, f"{tmp_path}/a").collect()}
+    assert {c: s for c, s in status.items() if s != "ok"} == {
+        "route": "missing", "way": "extra", "flow_rate": "mismatch"}
+    assert {r["status"] for r in T.target_schema_check(spark, f"{tmp_path}/b").collect()} == {"ok"}
+
+
 def test_schema_evolution_adds_null_column(spark, sf001):
     out = T.target_schema_evolution(spark, sf001)
+    # The stored files themselves are read; nothing is copied.
+    assert [f.split("/")[-1] for f in out.inputFiles()] == ["series_target.parquet"]
+    old = T._target(spark, sf001)
+    assert out.columns[:-1] == old.columns and out.drop("prod_rate_24h_mean").exceptAll(old).isEmpty()
     assert out.columns[-1] == "prod_rate_24h_mean"
     assert dict(out.dtypes)["prod_rate_24h_mean"] == "decimal(38,2)"
     assert out.where(F.col("prod_rate_24h_mean").isNotNull()).count() == 0
