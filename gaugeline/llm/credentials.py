@@ -3,9 +3,10 @@
 The rules find assignments, access keys and long hexadecimal strings. What they find is
 also the labelled training set of a grammar: its strings, as sequences of character
 classes, form a prefix tree whose states are merged while their outgoing frequencies are
-compatible. The resulting probabilistic automaton scores every other long mixed string of
-all texts; those as likely as the known credentials are reported too. All places are code
-points, ends exclusive.
+compatible. The resulting probabilistic automaton scores every other string of letters and
+digits that is as long as a known credential; those as likely as the known ones are reported
+too. Few examples are enough to learn from: their states merge, and a prior smooths their
+frequencies. All places are code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.columns import add_columns
 from gaugeline.llm.personal_data import SPAN_TYPE, SPANS
+from gaugeline.session import new_workspace
 
 KINDS = ("assign", "access", "hex", "learned")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]++)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]++")
 _HEX = re.compile(r"[0-9a-f]{24,}+")
-#: Long strings with letters and digits; each run of the alphabet is one candidate.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
+#: Strings with letters and digits; each run of the alphabet is one candidate.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{6,}+")
+#: How many times likelier a string must be by a format than by chance (as a logarithm).
+EVIDENCE = math.log(1000)
 _CLASSES = str.maketrans(
     "0123456789ghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_.=-",
     "0" * 10 + "z" * 20 + "A" * 26 + "-" * 6, ) | str.maketrans("abcdef", "a" * 6)
@@ -65,6 +69,7 @@ class Automaton:
                 state = self.next[state][c]
             self.count[state][""] = self.count[state].get("", 0) + 1
         self._merge()
+        self.shortest = min(map(len, samples), default=0)
         scores = sorted(self.score(s) for s in samples)
         #: Nearly all known credentials score at least this.
         self.least = scores[len(scores) // 50] if scores else math.inf
@@ -112,15 +117,25 @@ class Automaton:
                     self.next[into][c] = after
 
     def score(self, text: str) -> float:
-        """Mean log likelihood of a character, against one drawn evenly from all 62."""
+        """Mean log likelihood of a character, against one drawn evenly from all 62.
+
+        The prior of each state counts as one character drawn evenly.
+        """
         state, total = 0, 0.0
         for c in text.translate(_CLASSES):
             counts = self.count[state]
-            p = (counts.get(c, 0) + 0.01) / (sum(counts.values()) + 0.06)
-            total += math.log(p / _SIZES.get(c, 1000) * 62)
+            chance = _SIZES.get(c, 1000) / 62
+            total += math.log((counts.get(c, 0) + chance) / (sum(counts.values()) + 1) / chance)
             state = self.next[state].get(c, 0)
         return total / len(text)
 
+    def fits(self, text: str) -> bool:
+        """Whether a string is as long and as likely as the known credentials."""
+        if len(text) < self.shortest:
+            return False
+        score = self.score(text)
+        return score >= self.least and score * len(text) >= EVIDENCE
+
 
 class Finder:
     """Find credentials in a column of texts by rule and by the learned formats."""
@@ -132,8 +147,8 @@ class Finder:
         base = by_rule(text)
         spans = [{"kind": k, "start": a, "end": b, "base": True} for k, a, b in base]
         for m in _CANDIDATE.finditer(text):
-            if (_MIXED.search(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in base)
-                    and any(f.score(m[0]) >= f.least for f in self.formats.values())):
+            if (not any(a < m.end() and m.start() < b for _, a, b in base)
+                    and any(f.fits(m[0]) for f in self.formats.values())):
                 spans.append({"kind": "learned", "start": m.start(), "end": m.end(), "base": False})
         return sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"])))
 
@@ -141,9 +156,6 @@ class Finder:
         return [pa.array([self.find(t) if t else [] for t in column.to_pylist()], SPAN_TYPE)]
 
 
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.DOTALL)
-
-
 def _known(column: pa.Array) -> list[pa.Array]:
     out = []
     for text in column.to_pylist():
@@ -158,13 +170,18 @@ def known_credentials(docs: DataFrame) -> DataFrame:
     return known.select(F.inline("known")).distinct()
 
 
-def learn_formats(credentials: DataFrame, most: int = 300) -> Finder:
-    """Learn one automaton for each ``kind`` from at most ``most`` of its ``value`` strings."""
+def learn_formats(credentials: DataFrame, most: int = 300, longest: int = 200) -> Finder:
+    """Learn one automaton for each ``kind`` from at most ``most`` of its ``value`` strings.
+
+    Strings over ``longest`` characters are not learned from. A kind without any has no format.
+    """
+    spark, path = credentials.sparkSession, new_workspace(credentials.sparkSession, "credentials")
+    credentials.where(F.length("value") <= longest).write.parquet(path)
     formats = {}
     for kind in KINDS[:3]:
-        rows = (credentials.where((F.col("kind") == kind) & (F.length("value") >= 16) & (F.length("value") <= 200))
+        rows = (spark.read.parquet(path).where(F.col("kind") == kind)
                 .orderBy(F.xxhash64("value"), "value").limit(most).collect())
-        if len(rows) >= 20:
+        if rows:
             formats[kind] = Automaton([r.value for r in rows])
     return Finder(formats)
 

@@ -3,8 +3,10 @@
 A logistic model of text shape (repetition, symbols, letter case, word length) gives each
 document's own evidence. Two grouped aggregations turn the evidence into quality rates of
 sites and of sections within sites. A site with few documents is drawn to the rate of the
-whole corpus, and a section to its site's. The posterior adds what the section's rate says
-beyond the corpus rate to the document's own log odds.
+whole corpus, and a section to its site's. How strongly is learned from the spread between
+sites: the more they differ beyond chance, the more each one's own record counts. The
+posterior adds what the section's rate says beyond the corpus rate to the document's own
+log odds.
 """
 
 from __future__ import annotations
@@ -88,12 +90,28 @@ def _logit(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def score(docs: DataFrame, model: ShapeModel, site: str = "source", section: str = "lang",
-          strength: float = 20.0) -> DataFrame:
+def prior_strength(groups: DataFrame) -> float:
+    """How many documents the parent's rate counts for in the rates of its groups.
+
+    ``groups`` has sums of each group (``n``, ``good``, ``square``) and of its parent
+    (``of_n``, ``of_good``). The variance between groups is what their rates spread beyond
+    the variance within them; the ratio of the two is the strength.
+    """
+    n, mean = F.col("n"), F.col("good") / F.col("n")
+    own = 1 - n / F.col("of_n")
+    row = groups.agg(
+        F.sum(F.col("square") - F.col("good") * mean).alias("within"), F.sum(n - 1).alias("free"),
+        F.sum(n * (mean - F.col("of_good") / F.col("of_n")) ** 2).alias("between"),
+        F.sum(own).alias("groups"), F.sum(n * own).alias("weight")).first()
+    within = max(row.within or 0.0, 0.0) / max(row.free or 0, 1)
+    between = ((row.between or 0.0) - (row.groups or 0.0) * within) / max(row.weight or 0.0, 1e-9)
+    return within / between if between > 1e-9 * within and between > 1e-12 else 1e9
+
+
+def score(docs: DataFrame, model: ShapeModel, site: str = "source", section: str = "lang") -> DataFrame:
     """Quality of each row of ``docs``: its id, evidence, site and section rates, posterior.
 
-    ``strength`` is how many documents a prior counts for. Null sites and sections are
-    groups of their own; null texts are empty. Returns ``doc_id``, ``evidence`` (log odds),
+    Null sites and sections are groups of their own; null texts are empty. Returns ``doc_id``, ``evidence`` (log odds),
     ``site_rate``, ``section_rate`` and ``quality`` (0 to 1).
     """
     spark = docs.sparkSession
@@ -104,14 +122,20 @@ def score(docs: DataFrame, model: ShapeModel, site: str = "source", section: str
     rows = spark.read.parquet(folder)
     good = 1 / (1 + F.exp(-F.col("evidence")))
     # One row for each site and section; sites and the corpus are sums of those.
-    sections = rows.groupBy("site", "section").agg(F.count("evidence").alias("n"), F.sum(good).alias("good"))
-    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
-    corpus = sites.agg(F.sum("site_good"), F.sum("site_n")).first()
+    sections = rows.groupBy("site", "section").agg(
+        F.count("evidence").alias("n"), F.sum(good).alias("good"), F.sum(good * good).alias("square"))
+    sections.write.parquet(f"{folder}-sections")
+    sections = spark.read.parquet(f"{folder}-sections")
+    sites = sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "good", "square")])
+    corpus = sites.agg(F.sum("good"), F.sum("n")).first()
     rate = ((corpus[0] or 0) + 1) / ((corpus[1] or 0) + 2)
-    sites = sites.select(F.col("site").alias("of"), (
-        (F.col("site_good") + strength * rate) / (F.col("site_n") + strength)).alias("site_rate"))
-    sections = sections.join(sites, F.col("site").eqNullSafe(F.col("of"))).select(
-        F.col("site").alias("of"), F.col("section").alias("part"), "site_rate",
+    strength = prior_strength(sites.withColumns({"of_good": F.lit(corpus[0]), "of_n": F.lit(corpus[1])}))
+    sites = sites.select(F.col("site").alias("of"), F.col("n").alias("of_n"), F.col("good").alias("of_good"), (
+        (F.col("good") + strength * rate) / (F.col("n") + strength)).alias("site_rate"))
+    sections = sections.join(sites, F.col("site").eqNullSafe(F.col("of")))
+    strength = prior_strength(sections)
+    sections = sections.select(
+        "of", F.col("section").alias("part"), "site_rate",
         ((F.col("good") + strength * F.col("site_rate")) / (F.col("n") + strength)).alias("section_rate"))
     posterior = F.col("evidence") + _logit(F.col("section_rate")) - _logit(F.lit(rate))
     return (rows.join(sections, F.col("site").eqNullSafe(F.col("of")) & F.col("section").eqNullSafe(F.col("part")))
