@@ -33,10 +33,11 @@ def habits(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_pauses"), F.stddev_pop(pause).alias("_spread")))
     # Few pauses say little: their spread is drawn towards that of no pattern at all.
     spread = (F.coalesce(F.col("_spread") * F.col("_pauses"), F.lit(0.0)) + 20.0) / (F.coalesce("_pauses", F.lit(0)) + 10)
+    pages = F.greatest("_urls", F.lit(1))  # clicks without any URL are all on one unknown page
     return user.join(even, "user_id", "left").select(
         "user_id", "clicks", F.log(F.col("clicks") / F.col("_days")).alias("rate"),
         F.col("_hours").cast("double").alias("hours"), (-spread).alias("evenness"),
-        F.log(F.col("clicks") / F.col("_urls")).alias("repetition"))
+        F.log(F.col("clicks") / pages).alias("repetition"))
 
 
 def usual_habits(users: DataFrame) -> dict[str, tuple[float, float]]:

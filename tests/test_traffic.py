@@ -29,6 +29,14 @@ def test_planted_machines_are_found_and_people_are_not(spark):
     assert {r.user_id for r in found} == {"poller", "crawler"}
 
 
+def test_a_user_without_any_url_has_habits_like_on_one_page(spark):
+    at = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
+    clicks = [(user, url, at + dt.timedelta(minutes=i)) for user, url in (("no-url", None), ("one-url", "/")) for i in range(3)]
+    users = traffic.habits(spark.createDataFrame(clicks, "user_id string, url string, at timestamp"))
+    none, one = users.orderBy("user_id").collect()
+    assert none[1:] == one[1:]
+
+
 def test_no_users_and_totals(spark, sf001):
     none = spark.createDataFrame([], "user_id string, url string, at timestamp")
     users = traffic.habits(none)
