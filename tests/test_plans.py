@@ -1,7 +1,11 @@
 """Physical plans have the shape the jobs are designed for."""
 
+import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
+from gaugeline.operators import series
 from gaugeline.plans import clicks, meters
 
 
@@ -43,3 +47,13 @@ def test_rollup_prunes_columns(spark, sf001):
 
 def test_latest_click_shuffles_the_topic_once(spark, sf001):
     assert len(re.findall(r"Exchange ", _plan(clicks.click_latest(spark, sf001)))) == 1
+
+
+def test_the_grid_of_many_meters_is_spread_over_tasks_without_any_reading(spark):
+    meters = spark.createDataFrame([(i,) for i in range(100)], "container_id bigint").distinct()
+    none = spark.createDataFrame([], "container_id bigint, timestamp timestamp_ntz, operation string, value double")
+    day = dt.datetime(2006, 1, 1)
+    rows = series.densify(meters, none, day, day + dt.timedelta(hours=1))
+    tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n")).collect()
+    assert sum(t.n for t in tasks) == 500
+    assert len(tasks) > 4
