@@ -481,10 +481,15 @@ def automated_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_unique_users(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks and HyperLogLog++ distinct users per URL and country."""
+    """Clicks and sketched distinct users per URL and country.
+
+    A sketch grows with the users of its group (a relative error of 0.8% at its full
+    16 KB), so many groups of few users need little memory.
+    """
+    user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))  # a sketch passes over empty text
     return _final_clicks(spark, root).groupBy("url", "country").agg(
         F.count(F.lit(1)).alias("num_clicks"),
-        F.approx_count_distinct("user_id", rsd=0.01).alias("approx_unique_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(user, F.lit(14))).alias("approx_unique_users"))
 
 
 def approx_top_urls(spark: SparkSession, root: str, support: float = 0.01,

@@ -57,3 +57,8 @@ def test_the_grid_of_many_meters_is_spread_over_tasks_without_any_reading(spark)
     tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n")).collect()
     assert sum(t.n for t in tasks) == 500
     assert len(tasks) > 4
+
+
+def test_sketches_of_unique_users_grow_with_their_users(spark, sf001):
+    plan = _plan(clicks.approx_unique_users(spark, sf001))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan  # the latter takes 13 KB a group
