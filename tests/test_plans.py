@@ -62,3 +62,9 @@ def test_the_grid_of_many_meters_is_spread_over_tasks_without_any_reading(spark)
 def test_sketches_of_unique_users_grow_with_their_users(spark, sf001):
     plan = _plan(clicks.approx_unique_users(spark, sf001))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan  # the latter takes 13 KB a group
+
+
+def test_wide_values_shuffles_the_resolved_slices_once(spark):
+    slices = spark.createDataFrame([], "point_id bigint, slice_start timestamp_ntz, value double")
+    points = spark.createDataFrame([(1, "flow_rate", 2)], "container_id bigint, operation string, point_id bigint")
+    assert _plan(series.wide_values(slices, points)).count("Exchange hashpartitioning") == 1
