@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from gaugeline.operators import series
+from gaugeline.operators import readings, series
 from gaugeline.plans import clicks, meters
 
 
@@ -68,3 +68,9 @@ def test_wide_values_shuffles_the_resolved_slices_once(spark):
     slices = spark.createDataFrame([], "point_id bigint, slice_start timestamp_ntz, value double")
     points = spark.createDataFrame([(1, "flow_rate", 2)], "container_id bigint, operation string, point_id bigint")
     assert _plan(series.wide_values(slices, points)).count("Exchange hashpartitioning") == 1
+
+
+def test_coverage_spreads_a_busy_point_by_time(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2025, 2, 1), 1.0)], "point_id bigint, capture_date timestamp_ntz, value double")
+    points = spark.createDataFrame([(1,)], "point_id bigint").hint("merge")
+    assert re.search(r"Exchange hashpartitioning\(point_id#\d+L, [^,]*[a-z]", _plan(readings.coverage(rows, points)))
